@@ -47,3 +47,17 @@ def read_table(spark: SparkSession, folder: str, name: str, fmt: str = "parquet"
 def load_tables(spark: SparkSession, folder: str, fmt: str = "parquet") -> ShopTables:
     """Read the five tables of one extract folder (``<folder>/<name>.parquet``)."""
     return ShopTables(*(read_table(spark, folder, name, fmt) for name in S.TABLE_NAMES))
+
+
+def load_csv_tables(spark: SparkSession, folder: str, sep: str = ";") -> ShopTables:
+    """Read the five tables from ``;``-separated text folders (``<folder>/<name>``).
+
+    Columns are matched by header name and coerced to the declared types.
+    Reviews are read in multi-line mode because messages may hold quoted
+    newlines; that file is then read by one task per file, not split.
+    """
+    from basketry.sources import csv
+
+    return ShopTables(*(csv.read_typed(spark, os.path.join(folder, name), S.SCHEMAS[name], sep=sep,
+                                       multi_line=(name == S.REVIEWS))
+                        for name in S.TABLE_NAMES))
