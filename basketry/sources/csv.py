@@ -17,7 +17,8 @@ from pyspark.sql import types as T
 from basketry.functions.coerce import clean_column_name, parse_date, parse_minute_timestamp
 
 # Quoting shared by the report writer and reader: RFC 4180 doubled quotes,
-# values never trimmed, NULL as an empty field and empty text as "".
+# values never trimmed, NULL as an empty field. Spark writes empty text as a
+# quoted empty field ("") and reads that back as empty text.
 REPORT_OPTIONS = {
     "header": "true",
     "sep": ",",
@@ -26,12 +27,16 @@ REPORT_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "nullValue": "",
-    "emptyValue": '""',
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
     "dateFormat": "yyyy-MM-dd",
 }
 
 
+# Marker the reader gives a quoted empty field, so empty text can be told
+# apart from NULL (an unquoted empty field) and restored afterwards.
+_EMPTY_MARK = "\u0001"
+
+
 def clean_header(df: DataFrame) -> DataFrame:
     """Remove byte-order marks and surrounding white space from every column name."""
     return df.toDF(*[clean_column_name(c) for c in df.columns])
@@ -43,8 +48,11 @@ def read_raw_text(spark: SparkSession, path: str, sep: str = ";", multi_line: bo
     reader = (spark.read.option("header", "true").option("sep", sep).option("encoding", encoding)
               .option("inferSchema", "false").option("quote", '"').option("escape", '"')
               .option("multiLine", str(multi_line).lower())
-              .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false"))
-    return clean_header(reader.csv(path))
+              .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+              .option("emptyValue", _EMPTY_MARK))
+    raw = clean_header(reader.csv(path))
+    return raw.select(*[F.when(F.col(c) == _EMPTY_MARK, F.lit("")).otherwise(F.col(c)).alias(c)
+                        for c in raw.columns])
 
 
 def read_inferred(spark: SparkSession, path: str, sep: str = ";", encoding: str = "UTF-8") -> DataFrame:
@@ -93,8 +101,17 @@ def write_report(df: DataFrame, path: str, single_file: bool = False) -> None:
 
 
 def read_report(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a published report back under its known schema."""
-    return spark.read.schema(schema).options(**REPORT_OPTIONS).option("multiLine", "true").csv(path)
+    """Read a published report back under its known schema.
+
+    NULL and empty text stay distinct: the writer leaves NULL fields empty
+    and quotes empty text as ``""``.
+    """
+    df = (spark.read.schema(schema).options(**REPORT_OPTIONS).option("multiLine", "true")
+          .option("emptyValue", _EMPTY_MARK).csv(path))
+    return df.select(*[
+        (F.when(F.col(f.name) == _EMPTY_MARK, F.lit("")).otherwise(F.col(f.name))
+         if isinstance(f.dataType, T.StringType) else F.col(f.name)).alias(f.name)
+        for f in schema.fields])
 
 
 def write_text_table(df: DataFrame, path: str, sep: str = ";") -> None:
