@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 ORDER_KEY = "order_id"
 
 
-def latest_orders(orders: DataFrame, key: str = ORDER_KEY,
+def latest_orders(orders: DataFrame, columns: Sequence[str] | None = None, key: str = ORDER_KEY,
                   version: str = "updated_at", tie_break: str = "delivered_at") -> DataFrame:
     """One row per non-NULL ``key``: the row with the greatest ``version``.
 
@@ -18,10 +20,15 @@ def latest_orders(orders: DataFrame, key: str = ORDER_KEY,
     fields are the ordering, which Spark aggregates partially before the
     shuffle: an order with very many states costs one row per map task, not a
     hot partition.
+
+    ``columns`` names the columns wanted besides the key; only those (and
+    the ordering columns) are read and carried through the shuffle. Rows that
+    tie on both ordering columns are then told apart by the wanted columns.
     """
-    rest = [c for c in orders.columns if c not in (key, version, tie_break)]
+    wanted = [c for c in (columns if columns is not None else orders.columns) if c != key]
+    rest = [c for c in wanted if c not in (version, tie_break)]
     ordered = [version, tie_break] + rest
     picked = (orders.where(F.col(key).isNotNull())
               .groupBy(key)
               .agg(F.max(F.struct(*[F.col(c) for c in ordered])).alias("_latest")))
-    return picked.select(key, *[F.col(f"_latest.{c}").alias(c) for c in orders.columns if c != key])
+    return picked.select(key, *[F.col(f"_latest.{c}").alias(c) for c in wanted])

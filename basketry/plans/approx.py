@@ -48,7 +48,7 @@ def approx_revenue_quantiles(lines: DataFrame, products: DataFrame) -> DataFrame
 
 def approx_delay_percentiles(orders: DataFrame) -> DataFrame:
     """Per purchase month: delivered orders and approximate median and 95th percentile days late."""
-    d = (latest_orders(orders)
+    d = (latest_orders(orders, ["purchased_at", "delivered_at", "estimated_at"])
          .where(F.col("purchased_at").isNotNull() & F.col("delivered_at").isNotNull()
                 & F.col("estimated_at").isNotNull())
          .withColumn("_days", days_between("delivered_at", "estimated_at")))

@@ -38,7 +38,7 @@ def lines_with_revenue(lines: DataFrame) -> DataFrame:
 
 def lines_of_latest_orders(orders: DataFrame, lines: DataFrame, *order_cols: str) -> DataFrame:
     """Each line paired once with its order's latest state; orphan lines drop."""
-    latest = latest_orders(orders).select("order_id", *order_cols)
+    latest = latest_orders(orders, order_cols).select("order_id", *order_cols)
     return lines_with_revenue(lines).join(latest, on="order_id", how="inner")
 
 

@@ -38,7 +38,7 @@ def delivery_summary(delays: DataFrame) -> DataFrame:
 
 def _delivered(orders: DataFrame) -> DataFrame:
     """Latest order states with both delivery and promise, and the days late."""
-    return (latest_orders(orders)
+    return (latest_orders(orders, ["purchased_at", "delivered_at", "estimated_at"])
             .where(F.col("delivered_at").isNotNull() & F.col("estimated_at").isNotNull())
             .withColumn("days_late", days_between("delivered_at", "estimated_at")))
 
@@ -52,7 +52,7 @@ def delivery_vs_estimate(orders: DataFrame) -> DataFrame:
 
 def delivery_by_seller(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Per seller: lines, lines with a known hand-over delay, late ones and mean delay."""
-    latest = latest_orders(orders).select("order_id", "carrier_at")
+    latest = latest_orders(orders, ["carrier_at"])
     delay = seconds_between("carrier_at", "ship_limit_at")
     paired = lines.select("order_id", "seller_id", "ship_limit_at").join(latest, "order_id") \
         .withColumn("_delay", delay)
@@ -75,7 +75,7 @@ def late_rate_by_month(orders: DataFrame) -> DataFrame:
 
 def approval_lag_stats(orders: DataFrame) -> DataFrame:
     """Minutes from purchase to payment approval, by purchase month."""
-    lagged = (latest_orders(orders)
+    lagged = (latest_orders(orders, ["purchased_at", "approved_at"])
               .where(F.col("purchased_at").isNotNull() & F.col("approved_at").isNotNull())
               .withColumn("_lag", minutes_between("approved_at", "purchased_at")))
     return (lagged.groupBy(F.year("purchased_at").alias("year"), F.month("purchased_at").alias("month"))
@@ -97,7 +97,7 @@ def delay_bucket(delivered_at: str = "delivered_at", estimated_at: str = "estima
 
 def review_score_by_delay(reviews: DataFrame, orders: DataFrame) -> DataFrame:
     """Mean valid review score by how late the reviewed order was delivered."""
-    latest = latest_orders(orders).select("order_id", "delivered_at", "estimated_at")
+    latest = latest_orders(orders, ["delivered_at", "estimated_at"])
     joined = valid_reviews(reviews).join(latest, "order_id").withColumn("bucket", delay_bucket())
     return (joined.groupBy("bucket")
             .agg(F.count(F.lit(1)).alias("reviews"), F.sum("valid_score").alias("_sum"))

@@ -17,7 +17,7 @@ def orphan_order_lines(lines: DataFrame, orders: DataFrame) -> DataFrame:
 
 def orders_without_lines(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Orders (latest state) that have no order line."""
-    return (latest_orders(orders).join(lines.select("order_id"), "order_id", "left_anti")
+    return (latest_orders(orders, ["order_status", "purchased_at"]).join(lines.select("order_id"), "order_id", "left_anti")
             .select("order_id", "order_status", "purchased_at"))
 
 

@@ -47,7 +47,7 @@ def orders_by_country_month(orders: DataFrame, customers: DataFrame) -> DataFram
 
 def orders_by_status(orders: DataFrame) -> DataFrame:
     """Orders per normalised current status (latest state of each order)."""
-    return (latest_orders(orders).groupBy(status_key("order_status").alias("order_status"))
+    return (latest_orders(orders, ["order_status"]).groupBy(status_key("order_status").alias("order_status"))
             .agg(F.count(F.lit(1)).alias("total_orders"))
             .orderBy(F.col("total_orders").desc(), "order_status"))
 
@@ -78,7 +78,8 @@ def lifecycle_anomalies(orders: DataFrame) -> DataFrame:
         F.struct(F.lit(name).alias("anomaly"),
                  F.when(F.col(late) < F.col(early), minutes_between(early, late)).alias("gap_minutes"))
         for name, early, late in LIFECYCLE_CHECKS])
-    return (latest_orders(orders).select("order_id", F.inline(checks))
+    return (latest_orders(orders, ["purchased_at", "approved_at", "carrier_at", "delivered_at"])
+            .select("order_id", F.inline(checks))
             .where(F.col("gap_minutes").isNotNull())
             .select("order_id", "anomaly", F.col("gap_minutes").cast("long"))
             .orderBy("order_id", "anomaly"))
