@@ -42,8 +42,7 @@ def approx_revenue_quantiles(lines: DataFrame, products: DataFrame) -> DataFrame
     return (with_category(priced, products).groupBy("category")
             .agg(F.count(F.lit(1)).alias("lines"), q.alias("_q"))
             .select("category", "lines", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"),
-                    F.col("_q")[2].alias("p99"))
-            .orderBy("category"))
+                    F.col("_q")[2].alias("p99")))
 
 
 def approx_delay_percentiles(orders: DataFrame) -> DataFrame:
@@ -56,16 +55,14 @@ def approx_delay_percentiles(orders: DataFrame) -> DataFrame:
     return (d.groupBy(F.year("purchased_at").alias("year"), F.month("purchased_at").alias("month"))
             .agg(F.count(F.lit(1)).alias("orders"), q.alias("_q"))
             .select("year", "month", "orders", F.col("_q")[0].cast("int").alias("p50_days"),
-                    F.col("_q")[1].cast("int").alias("p95_days"))
-            .orderBy("year", "month"))
+                    F.col("_q")[1].cast("int").alias("p95_days")))
 
 
 def approx_customers_by_country(customers: DataFrame) -> DataFrame:
     """Per normalised country code: rows and estimated distinct subscribers."""
     return (customers.groupBy(country_code_key("country_code").alias("country_code"))
             .agg(F.count(F.lit(1)).alias("rows"),
-                 F.approx_count_distinct("subscriber_id", DISTINCT_RSD).cast("double").alias("est_subscribers"))
-            .orderBy("country_code"))
+                 F.approx_count_distinct("subscriber_id", DISTINCT_RSD).cast("double").alias("est_subscribers")))
 
 
 def approx_heavy_sellers(lines: DataFrame, min_share: float = 0.01) -> DataFrame:
@@ -79,8 +76,7 @@ def approx_heavy_sellers(lines: DataFrame, min_share: float = 0.01) -> DataFrame
     counts = lines.groupBy("seller_id").agg(F.count(F.lit(1)).alias("_n"))
     return (counts.where(F.col("_n") >= total * min_share)
             .select("seller_id", F.col("_n").cast("double").alias("est_lines"),
-                    (F.col("_n") / total).alias("share"))
-            .orderBy(F.col("est_lines").desc(), "seller_id"))
+                    (F.col("_n") / total).alias("share")))
 
 
 # --- jobs over an extract folder -------------------------------------------

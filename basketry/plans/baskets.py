@@ -31,8 +31,7 @@ def copurchase_pairs(lines: DataFrame, min_orders: int = 2) -> DataFrame:
     b = kept.select("order_id", F.col("product_id").alias("product_b"))
     pairs = a.join(b, "order_id").where(F.col("product_a") < F.col("product_b"))
     return (pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders"))
-            .where(F.col("orders") >= min_orders)
-            .orderBy(F.col("orders").desc(), "product_a", "product_b"))
+            .where(F.col("orders") >= min_orders))
 
 
 def frequent_itemsets(lines: DataFrame, min_orders: int = 20) -> DataFrame:
@@ -53,8 +52,7 @@ def frequent_itemsets(lines: DataFrame, min_orders: int = 20) -> DataFrame:
     model = FPGrowth(itemsCol="items", minSupport=min(support, 1.0), minConfidence=1.0).fit(baskets)
     return (model.freqItemsets.where(F.col("freq") >= min_orders)
             .select(F.array_sort("items").alias("items"), F.size("items").cast("int").alias("size"),
-                    F.col("freq").cast("long").alias("orders"))
-            .orderBy(F.col("size"), F.col("orders").desc(), "items"))
+                    F.col("freq").cast("long").alias("orders")))
 
 
 def product_copurchase_components(lines: DataFrame) -> DataFrame:
@@ -73,8 +71,7 @@ def product_copurchase_components(lines: DataFrame) -> DataFrame:
     labels = connected_components(nodes, edges)
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
     return (labels.join(sizes, "component")
-            .select(F.col("id").alias("product_id"), "component", "component_size")
-            .orderBy("product_id"))
+            .select(F.col("id").alias("product_id"), "component", "component_size"))
 
 
 # --- jobs over an extract folder -------------------------------------------

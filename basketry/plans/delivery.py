@@ -32,8 +32,7 @@ def delivery_summary(delays: DataFrame) -> DataFrame:
     """Lines, mean and maximum delay per delivery status."""
     return (delays.groupBy("delivery_status")
             .agg(F.count(F.lit(1)).alias("items"), F.avg("delay_seconds").alias("avg_delay_seconds"),
-                 F.max("delay_seconds").alias("max_delay_seconds"))
-            .orderBy("delivery_status"))
+                 F.max("delay_seconds").alias("max_delay_seconds")))
 
 
 def _delivered(orders: DataFrame) -> DataFrame:
@@ -61,7 +60,7 @@ def delivery_by_seller(orders: DataFrame, lines: DataFrame) -> DataFrame:
         F.count_if(F.col("_delay") > 0).alias("late"), F.avg("_delay").alias("_avg"))
     return agg.select("seller_id", "lines", "known", "late",
                       F.when(F.col("known") > 0, F.col("late") / F.col("known")).alias("late_rate"),
-                      (F.col("_avg") / 3600.0).alias("avg_delay_hours")).orderBy("seller_id")
+                      (F.col("_avg") / 3600.0).alias("avg_delay_hours"))
 
 
 def late_rate_by_month(orders: DataFrame) -> DataFrame:
@@ -69,8 +68,7 @@ def late_rate_by_month(orders: DataFrame) -> DataFrame:
     d = _delivered(orders).where(F.col("purchased_at").isNotNull())
     return (d.groupBy(F.year("purchased_at").alias("year"), F.month("purchased_at").alias("month"))
             .agg(F.count(F.lit(1)).alias("delivered"), F.count_if(F.col("days_late") > 0).alias("late"))
-            .withColumn("late_rate", F.col("late") / F.col("delivered"))
-            .orderBy("year", "month"))
+            .withColumn("late_rate", F.col("late") / F.col("delivered")))
 
 
 def approval_lag_stats(orders: DataFrame) -> DataFrame:
@@ -81,8 +79,7 @@ def approval_lag_stats(orders: DataFrame) -> DataFrame:
     return (lagged.groupBy(F.year("purchased_at").alias("year"), F.month("purchased_at").alias("month"))
             .agg(F.count(F.lit(1)).alias("orders"), F.avg("_lag").alias("avg_lag_minutes"),
                  F.max("_lag").cast("long").alias("max_lag_minutes"),
-                 F.count_if(F.col("_lag") < 0).alias("negative_lags"))
-            .orderBy("year", "month"))
+                 F.count_if(F.col("_lag") < 0).alias("negative_lags")))
 
 
 def delay_bucket(delivered_at: str = "delivered_at", estimated_at: str = "estimated_at") -> F.Column:
@@ -101,8 +98,7 @@ def review_score_by_delay(reviews: DataFrame, orders: DataFrame) -> DataFrame:
     joined = valid_reviews(reviews).join(latest, "order_id").withColumn("bucket", delay_bucket())
     return (joined.groupBy("bucket")
             .agg(F.count(F.lit(1)).alias("reviews"), F.sum("valid_score").alias("_sum"))
-            .select("bucket", "reviews", rounded_mean("_sum", "reviews", 4).alias("avg_score"))
-            .orderBy("bucket"))
+            .select("bucket", "reviews", rounded_mean("_sum", "reviews", 4).alias("avg_score")))
 
 
 # --- jobs over an extract folder -------------------------------------------

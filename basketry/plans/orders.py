@@ -41,21 +41,19 @@ def orders_by_country_month(orders: DataFrame, customers: DataFrame) -> DataFram
               .join(customers.select("customer_trx_id", "country", "country_code"), "customer_trx_id"))
     return (paired.groupBy("country", "country_code", F.year("purchased_at").alias("year"),
                            F.month("purchased_at").alias("month"))
-            .agg(F.count_distinct("order_id").alias("total_orders"))
-            .orderBy("country", "country_code", "year", "month"))
+            .agg(F.count_distinct("order_id").alias("total_orders")))
 
 
 def orders_by_status(orders: DataFrame) -> DataFrame:
     """Orders per normalised current status (latest state of each order)."""
     return (latest_orders(orders, ["order_status"]).groupBy(status_key("order_status").alias("order_status"))
-            .agg(F.count(F.lit(1)).alias("total_orders"))
-            .orderBy(F.col("total_orders").desc(), "order_status"))
+            .agg(F.count(F.lit(1)).alias("total_orders")))
 
 
 def order_size_distribution(lines: DataFrame) -> DataFrame:
     """How many orders have 1, 2, ... lines (replayed lines counted)."""
     sizes = lines.groupBy("order_id").agg(F.count(F.lit(1)).alias("lines"))
-    return sizes.groupBy("lines").agg(F.count(F.lit(1)).alias("orders")).orderBy("lines")
+    return sizes.groupBy("lines").agg(F.count(F.lit(1)).alias("orders"))
 
 
 # (name, earlier-expected time, later-expected time): an anomaly is the
@@ -81,8 +79,7 @@ def lifecycle_anomalies(orders: DataFrame) -> DataFrame:
     return (latest_orders(orders, ["purchased_at", "approved_at", "carrier_at", "delivered_at"])
             .select("order_id", F.inline(checks))
             .where(F.col("gap_minutes").isNotNull())
-            .select("order_id", "anomaly", F.col("gap_minutes").cast("long"))
-            .orderBy("order_id", "anomaly"))
+            .select("order_id", "anomaly", F.col("gap_minutes").cast("long")))
 
 
 # --- jobs over an extract folder -------------------------------------------

@@ -60,8 +60,7 @@ def top_products_per_category(lines: DataFrame, products: DataFrame, k: int = 5)
     top = top_k_per_group(agg, ["category"],
                           [F.col("quantity").desc(), F.col("revenue").desc_nulls_last(),
                            F.col("product_id").asc_nulls_last()], k)
-    return (top.select("category", F.col("position").cast("int"), "product_id", "quantity", "revenue")
-            .orderBy("category", "position"))
+    return (top.select("category", F.col("position").cast("int"), "product_id", "quantity", "revenue"))
 
 
 # --- jobs over an extract folder -------------------------------------------

@@ -70,8 +70,7 @@ def review_response_time(reviews: DataFrame) -> DataFrame:
              .withColumn("_hours", seconds_between("_answered", "_created") / 3600.0))
     return (timed.groupBy(F.col("valid_score").alias("score"))
             .agg(F.count(F.lit(1)).alias("reviews"), F.avg("_hours").alias("avg_hours"),
-                 F.max("_hours").alias("max_hours"))
-            .orderBy("score"))
+                 F.max("_hours").alias("max_hours")))
 
 
 def review_message_length(reviews: DataFrame) -> DataFrame:
@@ -81,8 +80,7 @@ def review_message_length(reviews: DataFrame) -> DataFrame:
             .withColumn("_chars", F.char_length("message")))
     return (msgs.groupBy(F.col("valid_score").alias("score"))
             .agg(F.count(F.lit(1)).alias("messages"), F.avg("_chars").alias("avg_chars"),
-                 F.max("_chars").alias("max_chars"))
-            .orderBy("score"))
+                 F.max("_chars").alias("max_chars")))
 
 
 def review_is_good(reviews: DataFrame) -> DataFrame:

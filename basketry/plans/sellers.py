@@ -48,8 +48,7 @@ def seller_ranking_by_year(orders: DataFrame, lines: DataFrame) -> DataFrame:
                    F.count(F.lit(1)).alias("total_items_sold"))
               .withColumn("total_revenue", rounded_money("_revenue")))
     ranked = dense_rank_by(totals, RANK_ORDER, partition_by=["year"])
-    return (ranked.select("year", "rank", "seller_id", "total_revenue", "total_orders", "total_items_sold")
-            .orderBy("year", "rank", "seller_id"))
+    return (ranked.select("year", "rank", "seller_id", "total_revenue", "total_orders", "total_items_sold"))
 
 
 def seller_revenue_share(lines: DataFrame) -> DataFrame:
@@ -61,8 +60,7 @@ def seller_revenue_share(lines: DataFrame) -> DataFrame:
     total = priced.agg(F.sum("revenue")).scalar()
     return (priced.groupBy("seller_id").agg(F.sum("revenue").alias("_revenue"))
             .select("seller_id", rounded_money("_revenue").alias("revenue"),
-                    (F.col("_revenue").cast("double") / total.cast("double")).alias("share"))
-            .orderBy(F.col("revenue").desc_nulls_last(), "seller_id"))
+                    (F.col("_revenue").cast("double") / total.cast("double")).alias("share")))
 
 
 def _seller_months(orders: DataFrame, lines: DataFrame) -> DataFrame:
@@ -83,8 +81,7 @@ def seller_cumulative_revenue(orders: DataFrame, lines: DataFrame) -> DataFrame:
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return (_seller_months(orders, lines)
             .select("seller_id", "month", rounded_money("_revenue").alias("month_revenue"),
-                    rounded_money(F.sum("_revenue").over(w)).alias("cumulative_revenue"))
-            .orderBy("seller_id", "month"))
+                    rounded_money(F.sum("_revenue").over(w)).alias("cumulative_revenue")))
 
 
 def monthly_seller_growth(orders: DataFrame, lines: DataFrame) -> DataFrame:
@@ -98,7 +95,7 @@ def monthly_seller_growth(orders: DataFrame, lines: DataFrame) -> DataFrame:
         F.when(F.add_months(prev_month, 1) == F.col("month"), prev_rev).alias("prev_revenue"))
     growth = F.when(F.col("prev_revenue") != 0,
                     (F.col("revenue") - F.col("prev_revenue")) / F.col("prev_revenue"))
-    return with_prev.withColumn("growth", growth).orderBy("seller_id", "month")
+    return with_prev.withColumn("growth", growth)
 
 
 def seller_review_scores(lines: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -109,8 +106,7 @@ def seller_review_scores(lines: DataFrame, reviews: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("lines"), F.sum("_score_pairs").alias("_pairs"),
                  F.sum("_score_sum").alias("_sum"))
             .select("seller_id", "lines", pairs.alias("review_pairs"),
-                    rounded_mean("_sum", pairs, 4).alias("avg_score"))
-            .orderBy("seller_id"))
+                    rounded_mean("_sum", pairs, 4).alias("avg_score")))
 
 
 def top_sellers_per_country(orders: DataFrame, lines: DataFrame, customers: DataFrame,
@@ -122,8 +118,7 @@ def top_sellers_per_country(orders: DataFrame, lines: DataFrame, customers: Data
            .withColumn("revenue", rounded_money("_revenue")))
     top = top_k_per_group(agg, ["country_code"],
                           [F.col("revenue").desc_nulls_last(), F.col("seller_id").asc()], k)
-    return (top.select("country_code", F.col("position").cast("int"), "seller_id", "revenue", "items")
-            .orderBy("country_code", "position"))
+    return (top.select("country_code", F.col("position").cast("int"), "seller_id", "revenue", "items"))
 
 
 # --- jobs over an extract folder -------------------------------------------

@@ -47,7 +47,7 @@ def stream_orders_by_month(spark: SparkSession, landing: str, out: str, checkpoi
               .dropDuplicates(["order_id", "year", "month"])
               .groupBy("year", "month").agg(F.count(F.lit(1)).alias("total_orders")))
     run_batches(counts, _overwrite(out), checkpoint, output_mode="complete")
-    return spark.read.parquet(out).orderBy(F.col("year"), F.col("month").desc())
+    return spark.read.parquet(out)
 
 
 def stream_category_revenue(spark: SparkSession, landing: str, products: DataFrame, out: str,
@@ -58,7 +58,7 @@ def stream_category_revenue(spark: SparkSession, landing: str, products: DataFra
             .groupBy("category").agg(F.sum("revenue").alias("_revenue"), F.count(F.lit(1)).alias("items")))
     run_batches(sums, _overwrite(out), checkpoint, output_mode="complete")
     return (spark.read.parquet(out)
-            .select("category", rounded_money("_revenue").alias("revenue"), "items").orderBy("category"))
+            .select("category", rounded_money("_revenue").alias("revenue"), "items"))
 
 
 def stream_review_summary(spark: SparkSession, landing: str, out: str, checkpoint: str) -> DataFrame:
@@ -94,8 +94,7 @@ def stream_seller_revenue(spark: SparkSession, landing: str, out: str, checkpoin
             .agg(F.sum("_revenue").alias("_revenue"), F.count("order_id").alias("total_orders"),
                  F.sum("_lines").cast("long").alias("total_items_sold"))
             .select("seller_id", rounded_money("_revenue").alias("total_revenue"), "total_orders",
-                    "total_items_sold")
-            .orderBy("seller_id"))
+                    "total_items_sold"))
 
 
 def stream_daily_order_window(spark: SparkSession, landing: str, out: str, checkpoint: str) -> DataFrame:
@@ -114,8 +113,7 @@ def stream_daily_order_window(spark: SparkSession, landing: str, out: str, check
     run_batches(rows, _partials(out, build), checkpoint)
     per_order = spark.read.parquet(out).groupBy("day", "order_id").agg(F.sum("_rows").alias("_rows"))
     return (per_order.groupBy("day")
-            .agg(F.sum("_rows").cast("long").alias("order_rows"), F.count("order_id").alias("orders"))
-            .orderBy("day"))
+            .agg(F.sum("_rows").cast("long").alias("order_rows"), F.count("order_id").alias("orders")))
 
 
 def stream_order_dedup(spark: SparkSession, landing: str, out: str, checkpoint: str) -> DataFrame:

@@ -19,6 +19,11 @@ def rows(df):
     return [tuple(r) for r in df.collect()]
 
 
+def sorted_rows(df):
+    """Rows of a report that promises no order, in a fixed order for comparison."""
+    return sorted(rows(df), key=lambda r: tuple((v is None, str(v)) for v in r))
+
+
 def test_category_revenue_counts_every_order_row(shop):
     # o1 is in the feed twice, so its two lines count twice; o3 was bought in 2023.
     got = rows(sales.category_revenue(shop.orders, shop.lines, shop.products, 2024))
@@ -95,21 +100,21 @@ def test_delivery_delays_classes(shop):
 
 
 def test_customer_segments_group_by_subscriber(shop):
-    got = rows(customers.customer_segments(shop.orders, shop.lines, shop.customers))
+    got = sorted_rows(customers.customer_segments(shop.orders, shop.lines, shop.customers))
     # s1 has o1 (22.00) and o3 (9.00): mean 15.50; purchase days 2023-12-31 and 2024-01-05.
     assert got == [("s1", 2, 15.5, 5.0, "many_low_regular"), ("s2", 1, 22.0, None, "few_low_irregular")]
 
 
 def test_subscriber_history_numbers_orders(shop):
-    got = rows(customers.subscriber_order_history(shop.customers, shop.orders))
+    got = sorted(rows(customers.subscriber_order_history(shop.customers, shop.orders)), key=lambda r: (r[0], r[3]))
     assert [(r[0], r[1], r[3], r[4]) for r in got] == [("s1", "o3", 1, None), ("s1", "o1", 2, 5), ("s2", "o2", 1, None)]
 
 
 def test_lifecycle_anomalies(shop):
-    got = rows(orders.lifecycle_anomalies(shop.orders))
+    got = sorted_rows(orders.lifecycle_anomalies(shop.orders))
     assert got == [("o3", "approved_before_purchase", 59)]
 
 
 def test_revenue_by_country_normalises_codes(shop):
-    got = rows(sales.revenue_by_country(shop.orders, shop.lines, shop.customers))
+    got = sorted_rows(sales.revenue_by_country(shop.orders, shop.lines, shop.customers))
     assert got == [("DE", 31.0, 4, 2), ("FR", 22.0, 2, 1)]
