@@ -212,3 +212,15 @@ def _null_sql(table: str, schema: T.StructType) -> str:
 
 
 NULL_PROFILE_SQL = "\nUNION ALL\n".join(_null_sql(name, S.SCHEMAS[name]) for name in S.TABLE_NAMES)
+
+# DuckDB type names mapped to Spark's short names for the types the tables use.
+DATASET_SCHEMA_SQL = """
+SELECT table_name AS dataset, CAST(column_index AS INTEGER) AS position,
+       trim(replace(column_name, chr(65279), '')) AS column_name,
+       CASE data_type WHEN 'VARCHAR' THEN 'string' WHEN 'INTEGER' THEN 'int' WHEN 'BIGINT' THEN 'bigint'
+                      WHEN 'DOUBLE' THEN 'double' WHEN 'DATE' THEN 'date' WHEN 'TIMESTAMP' THEN 'timestamp_ntz'
+                      WHEN 'BOOLEAN' THEN 'boolean' ELSE lower(data_type) END AS data_type,
+       is_nullable AS nullable
+FROM duckdb_columns()
+WHERE table_name IN ('shop_orders', 'customer_list', 'order_lines', 'product_catalog', 'order_reviews')
+"""

@@ -97,3 +97,34 @@ def test_heavy_sellers_threshold(spark):
     got = {r[0]: r[1] for r in approx.approx_heavy_sellers(t.lines).collect()}
     assert set(got) == {s for s, c in exact.items() if c >= 0.01 * n}
     assert all(abs(got[s] - exact[s]) <= 0.001 * n for s in got)
+
+
+def test_revenue_quantiles_within_rank_tolerance(spark):
+    t = load_tables(spark, extract("odd"))
+    got = {r["category"]: r for r in approx.approx_revenue_quantiles(t.lines, t.products).collect()}
+    from basketry.operators.lookup import with_category
+    priced = (t.lines.where(F.col("price").isNotNull() & F.col("freight").isNotNull())
+              .withColumn("v", (F.col("price").cast("decimal(18,2)") + F.col("freight").cast("decimal(18,2)")).cast("double")))
+    pdf = with_category(priced, t.products).select("category", "v").toPandas()
+    for cat, grp in pdf.groupby("category"):
+        values = list(grp["v"])
+        row = got[cat]
+        assert row["lines"] == len(values)
+        for q, col in ((0.5, "p50"), (0.9, "p90"), (0.99, "p99")):
+            assert _within_rank(values, row[col], q, 0.01), (cat, col)
+
+
+def test_delay_percentiles_within_rank_tolerance(spark):
+    t = load_tables(spark, extract("sf0.01"))
+    from basketry.operators.latest import latest_orders
+    got = {(r["year"], r["month"]): r for r in approx.approx_delay_percentiles(t.orders).collect()}
+    d = (latest_orders(t.orders).where(F.col("purchased_at").isNotNull() & F.col("delivered_at").isNotNull()
+                                       & F.col("estimated_at").isNotNull())
+         .select(F.year("purchased_at").alias("y"), F.month("purchased_at").alias("m"),
+                 F.datediff(F.to_date("delivered_at"), F.to_date("estimated_at")).alias("d")).toPandas())
+    for (y, m), grp in d.groupby(["y", "m"]):
+        values = list(grp["d"])
+        row = got[(y, m)]
+        assert row["orders"] == len(values)
+        assert _within_rank(values, row["p50_days"], 0.5, 0.01)
+        assert _within_rank(values, row["p95_days"], 0.95, 0.01)

@@ -54,7 +54,7 @@ def test_text_extract_reads_back_by_header(spark, scratch):
 def test_header_names_are_cleaned(spark, scratch):
     path = os.path.join(scratch, "bom.csv")
     with open(path, "w", encoding="utf-8") as f:
-        f.write("﻿Order_ID ; score\no1;4.5\no2;00501\n")
+        f.write("\ufeffOrder_ID ; score\no1;4.5\no2;00501\n")
     df = csv.read_raw_text(spark, path)
     assert df.columns == ["Order_ID", "score"]
     assert [tuple(r) for r in df.collect()] == [("o1", "4.5"), ("o2", "00501")]

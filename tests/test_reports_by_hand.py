@@ -118,3 +118,27 @@ def test_lifecycle_anomalies(shop):
 def test_revenue_by_country_normalises_codes(shop):
     got = sorted_rows(sales.revenue_by_country(shop.orders, shop.lines, shop.customers))
     assert got == [("DE", 31.0, 4, 2), ("FR", 22.0, 2, 1)]
+
+
+def test_stratified_sample_counts_and_repeatability(spark):
+    from basketry.sources.tables import load_tables
+    from tests.conftest import extract
+    t = load_tables(spark, extract("odd"))
+    sample = reviews.sample_reviews_by_score(t.reviews, k=50, seed=3)
+    counts = dict(rows(sample.groupBy("valid_score").count()))
+    valid = dict(rows(reviews.valid_reviews(t.reviews).groupBy("valid_score").count()))
+    assert counts == {s: min(50, n) for s, n in valid.items()}
+    again = reviews.sample_reviews_by_score(t.reviews, k=50, seed=3)
+    assert sorted_rows(sample) == sorted_rows(again)
+    source = set(rows(reviews.valid_reviews(t.reviews)))
+    assert all(r in source for r in rows(sample))
+
+
+def test_dataset_schema_lists_cleaned_names(spark):
+    from pyspark.sql import types as T
+    schema = T.StructType([T.StructField("\ufeffOrder_ID ", T.IntegerType()), T.StructField("score", T.StringType())])
+    df = spark.createDataFrame([(1, "a")], schema)
+    from basketry.sources.tables import ShopTables
+    shop = ShopTables(df, df, df, df, df)
+    got = rows(profile.dataset_schema(spark, shop))
+    assert got[:2] == [("shop_orders", 1, "Order_ID", "int", True), ("shop_orders", 2, "score", "string", True)]
