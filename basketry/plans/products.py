@@ -29,9 +29,14 @@ def product_performance(lines: DataFrame, products: DataFrame, reviews: DataFram
     aggregated once. The NULL product gets NULL review columns.
     """
     scored = lines_with_revenue(lines).join(order_review_totals(reviews), "order_id", "left")
-    agg = (with_category(scored, products).groupBy("product_id", "category")
-           .agg(F.count(F.lit(1)).alias("quantity_sold"), F.sum("revenue").alias("_revenue"),
-                F.sum("_score_sum").alias("_score_sum"), F.sum("_score_pairs").alias("_pairs")))
+    # Reduce lines to one row per product before the catalogue lookup, so the
+    # lookup joins products, not lines.
+    per_product = scored.groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("_units"), F.sum("revenue").alias("_revenue"),
+        F.sum("_score_sum").alias("_score_sum"), F.sum("_score_pairs").alias("_pairs"))
+    agg = (with_category(per_product, products).groupBy("product_id", "category")
+           .agg(F.sum("_units").alias("quantity_sold"), F.sum("_revenue").alias("_revenue"),
+                F.sum("_score_sum").alias("_score_sum"), F.sum("_pairs").alias("_pairs")))
     known = F.col("product_id").isNotNull()
     pairs = F.coalesce(F.col("_pairs"), F.lit(0))
     result = agg.select(
@@ -54,8 +59,10 @@ def top_product(lines: DataFrame, products: DataFrame, reviews: DataFrame) -> Da
 
 def top_products_per_category(lines: DataFrame, products: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` best-selling products of each category by units, then revenue."""
-    agg = (with_category(lines_with_revenue(lines), products).groupBy("category", "product_id")
-           .agg(F.count(F.lit(1)).alias("quantity"), F.sum("revenue").alias("_revenue"))
+    per_product = (lines_with_revenue(lines).groupBy("product_id")
+                   .agg(F.count(F.lit(1)).alias("_units"), F.sum("revenue").alias("_revenue")))
+    agg = (with_category(per_product, products).groupBy("category", "product_id")
+           .agg(F.sum("_units").alias("quantity"), F.sum("_revenue").alias("_revenue"))
            .withColumn("revenue", rounded_money("_revenue")))
     top = top_k_per_group(agg, ["category"],
                           [F.col("quantity").desc(), F.col("revenue").desc_nulls_last(),
