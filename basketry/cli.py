@@ -1,11 +1,11 @@
-"""Command line for running the jobs with ``spark-submit``.
+"""Command line for running the jobs with ``spark-submit`` (or ``python -m basketry``).
 
-Examples::
+Examples, with the package zipped as ``basketry.zip``::
 
-    spark-submit -m basketry report seller_ranking --input /data/shop --output /out/seller_ranking
-    spark-submit -m basketry full-run --input /data/shop --output /out/reports
-    spark-submit -m basketry ingest --input /data/shop --output /out/typed
-    spark-submit -m basketry ingest-orders --landing /landing/orders --state /state/orders \\
+    spark-submit --py-files basketry.zip basketry/__main__.py report seller_ranking --input /data/shop --output /out/seller_ranking
+    spark-submit --py-files basketry.zip basketry/__main__.py full-run --input /data/shop --output /out/reports
+    spark-submit --py-files basketry.zip basketry/__main__.py ingest --input /data/shop --output /out/typed
+    spark-submit --py-files basketry.zip basketry/__main__.py ingest-orders --landing /landing/orders --state /state/orders \\
         --checkpoint /ckpt/orders
 
 ``--input`` is a folder holding ``<table>.parquet`` for the five tables, or
