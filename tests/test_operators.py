@@ -107,3 +107,32 @@ def test_connected_components_long_chain(spark):
     got = connected_components(spark.createDataFrame([(n,) for n in nodes], "id string"),
                                spark.createDataFrame(edges, "src string, dst string"))
     assert {r["component"] for r in got.collect()} == {"c000"}
+
+
+def test_reports_stay_exact_with_a_hot_key(spark):
+    """One seller holds a third of all lines and one order has many states."""
+    from basketry.plans import sellers
+    from basketry.sources import schemas as S
+
+    rnd = random.Random(11)
+    lines = []
+    for i in range(3000):
+        seller = "hot" if i % 3 == 0 else f"s{rnd.randint(0, 40)}"
+        price = None if i % 97 == 0 else round(rnd.uniform(1, 200), 2)
+        lines.append((f"o{rnd.randint(0, 900)}", 1, f"p{rnd.randint(0, 50)}", seller, None, price,
+                      round(rnd.uniform(0, 20), 2)))
+    df = spark.createDataFrame(lines, S.LINES_SCHEMA)
+    got = {r["seller_id"]: (r["rank"], r["total_revenue"], r["total_orders"], r["total_items_sold"])
+           for r in sellers.seller_ranking(df).collect()}
+    want = {}
+    for seller in {r[3] for r in lines}:
+        mine = [r for r in lines if r[3] == seller]
+        revs = [Decimal(str(r[5])) + Decimal(str(r[6])) for r in mine if r[5] is not None]
+        want[seller] = (float(sum(revs)) if revs else None, len({r[0] for r in mine}), len(mine))
+    keys = sorted({(v[0], v[1]) for v in want.values()}, key=lambda k: (k[0] is None, -(k[0] or 0), -k[1]))
+    assert got == {s: (keys.index((v[0], v[1])) + 1, *v) for s, v in want.items()}
+
+    states = [("hot", "t", f"s{i}", None, None, None, None, None, ts(f"2024-01-01 {i // 60:02d}:{i % 60:02d}"))
+              for i in range(600)]
+    latest = latest_orders(spark.createDataFrame(states, S.ORDERS_SCHEMA).repartition(8)).collect()
+    assert [(r["order_id"], r["order_status"]) for r in latest] == [("hot", "s599")]
