@@ -80,6 +80,10 @@ REPORTS: dict[str, Callable[[ShopTables], DataFrame]] = {
     "orders_without_lines": lambda t: integrity.orders_without_lines(t.orders, t.lines),
     "orders_without_customer": lambda t: integrity.orders_without_customer(t.orders, t.customers),
     "unsold_products": lambda t: integrity.unsold_products(t.products, t.lines),
+    "order_status_funnel": lambda t: orders.order_status_funnel(t.orders),
+    "seller_category_mix": lambda t: sellers.seller_category_mix(t.lines, t.products),
+    "basket_value_by_country": lambda t: sales.basket_value_by_country(t.orders, t.lines, t.customers),
+    "review_answer_rate": lambda t: reviews.review_answer_rate(t.reviews),
     "approx_order_value_median": lambda t: approx.approx_order_value_median(t.lines),
     "approx_revenue_quantiles": lambda t: approx.approx_revenue_quantiles(t.lines, t.products),
     "approx_delay_percentiles": lambda t: approx.approx_delay_percentiles(t.orders),

@@ -82,6 +82,19 @@ def lifecycle_anomalies(orders: DataFrame) -> DataFrame:
             .select("order_id", "anomaly", F.col("gap_minutes").cast("long")))
 
 
+def order_status_funnel(orders: DataFrame) -> DataFrame:
+    """How far orders of each purchase month got: approved, handed over, delivered.
+
+    Uses each order's latest state; a stage counts when its time is set.
+    """
+    latest = latest_orders(orders, ["purchased_at", "approved_at", "carrier_at", "delivered_at"]) \
+        .where(F.col("purchased_at").isNotNull())
+    return (latest.groupBy(F.year("purchased_at").alias("year"), F.month("purchased_at").alias("month"))
+            .agg(F.count(F.lit(1)).alias("orders"), F.count("approved_at").alias("approved"),
+                 F.count("carrier_at").alias("handed_over"), F.count("delivered_at").alias("delivered"))
+            .withColumn("delivered_rate", F.col("delivered") / F.col("orders")))
+
+
 # --- jobs over an extract folder -------------------------------------------
 
 def orders_by_country_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -106,6 +119,10 @@ def order_size_distribution_report(spark: SparkSession, folder: str) -> DataFram
     return order_size_distribution(read_table(spark, folder, "order_lines"))
 
 
+def order_status_funnel_report(spark: SparkSession, folder: str) -> DataFrame:
+    return order_status_funnel(read_table(spark, folder, "shop_orders"))
+
+
 def lifecycle_anomalies_report(spark: SparkSession, folder: str) -> DataFrame:
     return lifecycle_anomalies(read_table(spark, folder, "shop_orders"))
 
@@ -156,3 +173,11 @@ checks AS (
     for name, early, late in LIFECYCLE_CHECKS) + """)
 SELECT * FROM checks
 """
+
+ORDER_STATUS_FUNNEL_SQL = f"""
+WITH {SQL_LATEST_ORDERS}
+SELECT CAST(year(purchased_at) AS INTEGER) AS year, CAST(month(purchased_at) AS INTEGER) AS month,
+       COUNT(*) AS orders, COUNT(approved_at) AS approved, COUNT(carrier_at) AS handed_over,
+       COUNT(delivered_at) AS delivered, COUNT(delivered_at) / COUNT(*) AS delivered_rate
+FROM latest_orders WHERE purchased_at IS NOT NULL GROUP BY 1, 2
+"""

@@ -118,6 +118,21 @@ def sample_reviews_by_score(reviews: DataFrame, k: int = 100, seed: int = 7) ->
             .select(*reviews.columns, "valid_score"))
 
 
+def review_answer_rate(reviews: DataFrame) -> DataFrame:
+    """Per month the survey was sent: reviews, answered ones, answer rate, mean hours to answer."""
+    from basketry.functions.calendar import month_start
+
+    timed = (reviews.withColumn("_created", parse_minute_timestamp("created_at"))
+             .withColumn("_answered", parse_minute_timestamp("answered_at"))
+             .where(F.col("_created").isNotNull()))
+    hours = seconds_between("_answered", "_created") / 3600.0
+    return (timed.groupBy(month_start("_created").alias("month"))
+            .agg(F.count(F.lit(1)).alias("reviews"), F.count("_answered").alias("answered"),
+                 F.avg(hours).alias("avg_answer_hours"))
+            .withColumn("answer_rate", F.col("answered") / F.col("reviews"))
+            .select("month", "reviews", "answered", "answer_rate", "avg_answer_hours"))
+
+
 # --- jobs over an extract folder -------------------------------------------
 
 def _reviews(spark: SparkSession, folder: str) -> DataFrame:
@@ -144,6 +159,10 @@ def review_message_length_report(spark: SparkSession, folder: str) -> DataFrame:
     return review_message_length(_reviews(spark, folder))
 
 
+def review_answer_rate_report(spark: SparkSession, folder: str) -> DataFrame:
+    return review_answer_rate(_reviews(spark, folder))
+
+
 def review_feed_coercion_report(spark: SparkSession, folder: str) -> DataFrame:
     return coerce_reviews(_reviews(spark, folder))
 
@@ -206,3 +225,11 @@ SELECT review_id, order_id, score AS score_text, created_at AS created_at_text,
 FROM order_reviews
 WHERE {_VALID} IS NULL OR {sql_timestamp('created_at')} IS NULL
 """
+
+REVIEW_ANSWER_RATE_SQL = f"""
+WITH v AS (SELECT {sql_timestamp('created_at')} AS c, {sql_timestamp('answered_at')} AS a FROM order_reviews)
+SELECT CAST(date_trunc('month', c) AS DATE) AS month, COUNT(*) AS reviews, COUNT(a) AS answered,
+       COUNT(a) / COUNT(*) AS answer_rate,
+       AVG((epoch_us(a) - epoch_us(c)) / 1000000 / 3600.0) AS avg_answer_hours
+FROM v WHERE c IS NOT NULL GROUP BY 1
+"""

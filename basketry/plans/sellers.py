@@ -121,6 +121,23 @@ def top_sellers_per_country(orders: DataFrame, lines: DataFrame, customers: Data
     return (top.select("country_code", F.col("position").cast("int"), "seller_id", "revenue", "items"))
 
 
+def seller_category_mix(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Per seller and category: lines, rounded revenue and share of the seller's revenue.
+
+    Lines are reduced to (seller, product) before the catalogue lookup; the
+    seller total is a window over the seller's few category rows.
+    """
+    from basketry.operators.lookup import with_category
+
+    per_product = (lines_with_revenue(lines).groupBy("seller_id", "product_id")
+                   .agg(F.count(F.lit(1)).alias("_lines"), F.sum("revenue").alias("_revenue")))
+    mix = (with_category(per_product, products).groupBy("seller_id", "category")
+           .agg(F.sum("_lines").alias("lines"), F.sum("_revenue").alias("_revenue")))
+    total = F.sum("_revenue").over(Window.partitionBy("seller_id"))
+    return mix.select("seller_id", "category", "lines", rounded_money("_revenue").alias("revenue"),
+                      F.when(total != 0, F.col("_revenue").cast("double") / total.cast("double")).alias("share"))
+
+
 # --- jobs over an extract folder -------------------------------------------
 
 def seller_ranking_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -151,6 +168,11 @@ def seller_review_scores_report(spark: SparkSession, folder: str) -> DataFrame:
     return seller_review_scores(t.lines, t.reviews)
 
 
+def seller_category_mix_report(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_tables(spark, folder)
+    return seller_category_mix(t.lines, t.products)
+
+
 def top_sellers_per_country_report(spark: SparkSession, folder: str) -> DataFrame:
     t = load_tables(spark, folder)
     return top_sellers_per_country(t.orders, t.lines, t.customers)
@@ -236,3 +258,15 @@ r AS (SELECT *, row_number() OVER (PARTITION BY country_code ORDER BY revenue DE
 SELECT country_code, CAST(position AS INTEGER) AS position, seller_id, revenue, items
 FROM r WHERE position <= 3 ORDER BY country_code, position
 """
+
+SELLER_CATEGORY_MIX_SQL = f"""
+WITH m AS (
+  SELECT l.seller_id, COALESCE(c.category, 'Unknown') AS category, COUNT(*) AS lines,
+         SUM({sql_revenue('l')}) AS revenue
+  FROM order_lines l LEFT JOIN product_catalog c ON l.product_id = c.product_id
+  GROUP BY 1, 2)
+SELECT seller_id, category, lines, CAST(ROUND(revenue, 2) AS DOUBLE) AS revenue,
+       CASE WHEN SUM(revenue) OVER (PARTITION BY seller_id) <> 0
+            THEN CAST(revenue AS DOUBLE) / CAST(SUM(revenue) OVER (PARTITION BY seller_id) AS DOUBLE) END AS share
+FROM m
+"""
