@@ -33,3 +33,21 @@ def orders_to_subscribers(orders: DataFrame, customers: DataFrame) -> DataFrame:
     links = (customers.where(F.col("customer_trx_id").isNotNull())
              .select("customer_trx_id", "subscriber_id").distinct())
     return orders.join(links, on="customer_trx_id", how="inner")
+
+
+def with_weighted_category(df: DataFrame, products: DataFrame, weight: str = "_weight",
+                           key: str = "product_id", name: str = "category") -> DataFrame:
+    """Attach the category and multiply ``weight`` by the catalogue rows that match.
+
+    Equivalent to :func:`with_category` followed by counting each resulting
+    row ``weight`` times, but the catalogue is first reduced to one row per
+    (product, category) with its number of copies. A product listed many
+    times then adds one row per distinct category instead of one per copy,
+    so repeated catalogue rows cannot blow up the join.
+    """
+    copies = (products.groupBy(F.col("product_id").alias(key), F.col("category").alias("_category"))
+              .agg(F.count(F.lit(1)).alias("_copies")))
+    return (df.join(copies, on=key, how="left")
+            .withColumn(name, category_or_unknown("_category"))
+            .withColumn(weight, F.col(weight) * F.coalesce(F.col("_copies"), F.lit(1)))
+            .drop("_category", "_copies"))

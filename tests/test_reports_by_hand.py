@@ -142,3 +142,15 @@ def test_dataset_schema_lists_cleaned_names(spark):
     shop = ShopTables(df, df, df, df, df)
     got = rows(profile.dataset_schema(spark, shop))
     assert got[:2] == [("shop_orders", 1, "Order_ID", "int", True), ("shop_orders", 2, "score", "string", True)]
+
+
+def test_category_revenue_counts_repeated_catalogue_rows(shop):
+    # p1 listed three times: each of its paired lines counts three times.
+    products = shop.products.unionByName(shop.products.where("product_id = 'p1'")) \
+        .unionByName(shop.products.where("product_id = 'p1'"))
+    got = rows(sales.category_revenue(shop.orders, shop.lines, products, 2024))
+    assert got == [("Toys", 132.0, 12, 1), ("#N/A", 22.0, 1, 1), ("Unknown", None, 1, 1)]
+    by_month = sorted_rows(sales.category_revenue_by_month(shop.orders, shop.lines, products))
+    assert (2024, 1, "Toys", 132.0, 12, 1) in by_month
+    pivot = {r[0]: r[1] for r in sales.category_month_pivot(shop.orders, shop.lines, products, 2024).collect()}
+    assert pivot["Toys"] == 132.0
