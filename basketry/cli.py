@@ -63,7 +63,7 @@ REPORTS: dict[str, Callable[[ShopTables], DataFrame]] = {
     "seller_review_scores": lambda t: sellers.seller_review_scores(t.lines, t.reviews),
     "top_sellers_per_country": lambda t: sellers.top_sellers_per_country(t.orders, t.lines, t.customers),
     "delivery_delays": lambda t: delivery.delivery_delays(t.orders, t.lines),
-    "delivery_summary": lambda t: delivery.delivery_summary(delivery.delivery_delays(t.orders, t.lines)),
+    "delivery_summary": lambda t: delivery.delivery_summary(t.orders, t.lines),
     "delivery_vs_estimate": lambda t: delivery.delivery_vs_estimate(t.orders),
     "delivery_by_seller": lambda t: delivery.delivery_by_seller(t.orders, t.lines),
     "late_rate_by_month": lambda t: delivery.late_rate_by_month(t.orders),

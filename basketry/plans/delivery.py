@@ -12,6 +12,11 @@ from basketry.plans.common import SQL_LATEST_ORDERS, sql_rounded_mean, sql_valid
 from basketry.sources.tables import load_tables, read_table
 
 
+def _delay_status(delay):
+    return (F.when(delay.isNull(), F.lit("unknown"))
+            .when(delay > 0, F.lit("late")).otherwise(F.lit("on_time")))
+
+
 def delivery_delays(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Per (line, orders row) pair: carrier hand-over minus the shipping limit.
 
@@ -22,19 +27,36 @@ def delivery_delays(orders: DataFrame, lines: DataFrame) -> DataFrame:
     paired = lines.select("order_id", "item_no", "seller_id", "ship_limit_at").join(
         orders.select("order_id", "carrier_at"), "order_id")
     delay = seconds_between("carrier_at", "ship_limit_at")
-    status = (F.when(delay.isNull(), F.lit("unknown"))
-              .when(delay > 0, F.lit("late")).otherwise(F.lit("on_time")))
     return paired.select("order_id", "item_no", "seller_id", "ship_limit_at", "carrier_at",
-                         delay.alias("delay_seconds"), status.alias("delivery_status"))
+                         delay.alias("delay_seconds"), _delay_status(delay).alias("delivery_status"))
 
 
-def delivery_summary(delays: DataFrame) -> DataFrame:
-    """Lines, mean and maximum delay per delivery status."""
+def summarise_delays(delays: DataFrame) -> DataFrame:
+    """Lines, mean and maximum delay per delivery status of a ``delivery_delays`` frame."""
     return (delays.groupBy("delivery_status")
             .agg(F.count(F.lit(1)).alias("items"), F.avg("delay_seconds").alias("avg_delay_seconds"),
                  F.max("delay_seconds").alias("max_delay_seconds")))
 
 
+def delivery_summary(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """``summarise_delays`` of ``delivery_delays``, without materialising the pairs.
+
+    Orders rows are counted per (order, carrier time) and each line carries
+    that count as a weight, so an order re-sent many times adds one row per
+    line and hand-over time instead of one per copy.
+    """
+    copies = orders.groupBy("order_id", "carrier_at").agg(F.count(F.lit(1)).alias("_weight"))
+    paired = lines.select("order_id", "ship_limit_at").join(copies, "order_id")
+    delay = seconds_between("carrier_at", "ship_limit_at")
+    weighted = paired.select(_delay_status(delay).alias("delivery_status"), delay.alias("_delay"), "_weight")
+    known = F.when(F.col("_delay").isNotNull(), F.col("_weight"))
+    return (weighted.groupBy("delivery_status")
+            .agg(F.sum("_weight").alias("items"), F.sum(F.col("_delay") * F.col("_weight")).alias("_total"),
+                 F.sum(known).alias("_known"), F.max("_delay").alias("max_delay_seconds"))
+            .select("delivery_status", "items", (F.col("_total") / F.col("_known")).alias("avg_delay_seconds"),
+                    "max_delay_seconds"))
+
+
 def _delivered(orders: DataFrame) -> DataFrame:
     """Latest order states with both delivery and promise, and the days late."""
     return (latest_orders(orders, ["purchased_at", "delivered_at", "estimated_at"])
@@ -110,7 +132,7 @@ def delivery_delays_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def delivery_summary_report(spark: SparkSession, folder: str) -> DataFrame:
     t = load_tables(spark, folder)
-    return delivery_summary(delivery_delays(t.orders, t.lines))
+    return delivery_summary(t.orders, t.lines)
 
 
 def delivery_vs_estimate_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,8 +18,10 @@ def orders_by_country(orders: DataFrame, customers: DataFrame) -> DataFrame:
     An inner equi-join: NULL transaction ids never match and orders without a
     customer row drop out.
     """
-    paired = orders.select("order_id", "customer_trx_id").join(
-        customers.select("customer_trx_id", "country", "country_code"), "customer_trx_id")
+    # Both sides are reduced to distinct rows first: repeated order states and
+    # repeated customer rows cannot multiply each other in the join.
+    paired = orders.select("order_id", "customer_trx_id").distinct().join(
+        customers.select("customer_trx_id", "country", "country_code").distinct(), "customer_trx_id")
     return (paired.groupBy("country", "country_code")
             .agg(F.count_distinct("order_id").alias("total_orders"))
             .orderBy(F.col("total_orders").desc(), F.col("country").asc_nulls_first(),
@@ -37,10 +39,10 @@ def orders_by_month(orders: DataFrame) -> DataFrame:
 def orders_by_country_month(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Distinct orders per customer country, code and purchase month."""
     paired = (orders.where(F.col("purchased_at").isNotNull())
-              .select("order_id", "customer_trx_id", "purchased_at")
-              .join(customers.select("customer_trx_id", "country", "country_code"), "customer_trx_id"))
-    return (paired.groupBy("country", "country_code", F.year("purchased_at").alias("year"),
-                           F.month("purchased_at").alias("month"))
+              .select("order_id", "customer_trx_id", F.year("purchased_at").alias("year"),
+                      F.month("purchased_at").alias("month")).distinct()
+              .join(customers.select("customer_trx_id", "country", "country_code").distinct(), "customer_trx_id"))
+    return (paired.groupBy("country", "country_code", "year", "month")
             .agg(F.count_distinct("order_id").alias("total_orders")))
 
 

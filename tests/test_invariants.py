@@ -44,3 +44,13 @@ def test_results_do_not_depend_on_partitions_or_time_zone(spark):
     for key in before:
         assert same_bag(before[key], after[key]), key
     assert [r["total_revenue"] for r in before["category"]] == [r["total_revenue"] for r in after["category"]]
+
+
+def test_weighted_delivery_summary_equals_summary_of_pairs(spark):
+    from basketry.plans import delivery
+
+    t = load_tables(spark, extract("odd"))
+    # Every order state three times over: the weights must account for the copies.
+    orders = t.orders.unionByName(t.orders).unionByName(t.orders)
+    pairs = delivery.summarise_delays(delivery.delivery_delays(orders, t.lines))
+    assert same_bag(delivery.delivery_summary(orders, t.lines).collect(), pairs.collect())
