@@ -40,15 +40,23 @@ def standard_reports(tables: ShopTables, year: int = 2024) -> dict[str, DataFram
 def full_report_run(spark: SparkSession, tables: ShopTables, out_root: str) -> DataFrame:
     """Compute every standard report and publish each as a CSV folder under ``out_root``.
 
-    Reports are written one after another; a failure stops the run with
-    that error. Returns one row per report with the number of rows read back
-    from its folder.
+    All reports are first computed into a staging folder under the session's
+    checkpoint folder; only when every one of them has succeeded are they
+    copied over the published folders (overwrite mode). A report that fails
+    therefore fails the run before anything published is touched, and a
+    rerun leaves exactly its own output. Returns one row per report with the
+    number of rows read back from its published folder.
     """
-    counts = []
+    staging = job_folder(spark, "report_staging")
+    staged = {}
     for name, df in standard_reports(tables).items():
+        csv.write_report(df, f"{staging}/{name}")
+        staged[name] = df.schema
+    counts = []
+    for name, schema in staged.items():
         path = f"{out_root}/{name}"
-        csv.write_report(df, path)
-        counts.append(csv.read_report(spark, path, df.schema)
+        csv.write_report(csv.read_report(spark, f"{staging}/{name}", schema), path)
+        counts.append(csv.read_report(spark, path, schema)
                       .agg(F.count(F.lit(1)).alias("rows"))
                       .select(F.lit(name).alias("report"), "rows"))
     return reduce(lambda a, b: a.unionByName(b), counts)

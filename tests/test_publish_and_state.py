@@ -98,3 +98,20 @@ def test_older_row_never_replaces_state(spark, scratch):
     order_state.upsert_orders(spark, spark.createDataFrame(newer, S.ORDERS_SCHEMA), scratch)
     state = order_state.upsert_orders(spark, spark.createDataFrame(older, S.ORDERS_SCHEMA), scratch)
     assert [r["order_status"] for r in state.collect()] == ["delivered"]
+
+
+def test_failed_run_leaves_published_reports_alone(spark, scratch):
+    shop = make_tables(spark)
+    publish.full_report_run(spark, shop, scratch)
+    before = {name: sorted(os.listdir(os.path.join(scratch, name))) for name in os.listdir(scratch)}
+    # Reviews without their score column make one report fail during staging.
+    broken = shop.__class__(shop.orders, shop.customers, shop.lines, shop.products,
+                            shop.reviews.drop("score"))
+    try:
+        publish.full_report_run(spark, broken, scratch)
+    except Exception:
+        pass
+    else:
+        raise AssertionError("the run should fail")
+    after = {name: sorted(os.listdir(os.path.join(scratch, name))) for name in os.listdir(scratch)}
+    assert after == before
