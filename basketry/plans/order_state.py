@@ -1,58 +1,116 @@
 """A current-state orders table kept up to date from the order feed.
 
-The table lives under one root folder as numbered snapshots
-(``v00000001``, ...). A merge reads the newest complete snapshot, unions the
-incoming rows, keeps the latest state per order and writes the next
-snapshot; readers always see a complete snapshot. Merging is idempotent and
-order-independent because "latest state" is a maximum: merging rows again,
-in any order or batch split, gives the same table.
+"Latest state per order" is a maximum (greatest ``updated_at``, then the
+later ``delivered_at``), so merging is commutative and idempotent: the state
+of a set of feed rows does not depend on batch boundaries, order or
+repeats. The table is therefore kept like a log-structured store:
+
+- a merge appends the incoming rows as one *delta* folder (``deltas/<name>``),
+  costing the size of the batch, not of the table;
+- a read takes the newest *base* snapshot plus the deltas it does not cover
+  and keeps the latest row per order;
+- compaction writes a new base (``base/v<n>/data``) with the list of deltas
+  it covers (``base/v<n>/covers``); it runs when enough deltas are pending.
+
+A folder counts only once its ``_SUCCESS`` marker exists, so a merge or
+compaction cut short leaves the table as it was; merging the same rows
+again changes nothing.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from basketry.operators.latest import latest_orders
 from basketry.sources import schemas as S
 from basketry.sources.tables import read_table
 from basketry.sources.workspace import job_folder, list_folders, path_exists
 
-SNAPSHOT_PREFIX = "v"
+COLUMNS = S.ORDERS_SCHEMA.fieldNames()
+# Deltas pending before a merge compacts them into a new base.
+COMPACT_AFTER = 16
+
+
+def _complete(spark: SparkSession, path: str) -> bool:
+    return path_exists(spark, f"{path}/_SUCCESS")
+
+
+def _bases(spark: SparkSession, root: str) -> list[str]:
+    return [name for name in list_folders(spark, f"{root}/base")
+            if _complete(spark, f"{root}/base/{name}/data") and _complete(spark, f"{root}/base/{name}/covers")]
+
+
+def _deltas(spark: SparkSession, root: str) -> list[str]:
+    return [name for name in list_folders(spark, f"{root}/deltas") if _complete(spark, f"{root}/deltas/{name}")]
 
 
-def _snapshots(spark: SparkSession, root: str) -> list[str]:
-    return [name for name in list_folders(spark, root)
-            if name.startswith(SNAPSHOT_PREFIX) and path_exists(spark, f"{root}/{name}/_SUCCESS")]
+def _layout(spark: SparkSession, root: str) -> tuple[str | None, set[str], list[str]]:
+    """Newest base, the deltas it covers, and the deltas still pending."""
+    bases = _bases(spark, root)
+    base = bases[-1] if bases else None
+    covered: set[str] = set()
+    if base:
+        # One row per covered delta: the table's own metadata, not its data.
+        covered = {r[0] for r in spark.read.parquet(f"{root}/base/{base}/covers").collect()}
+    pending = [d for d in _deltas(spark, root) if d not in covered]
+    return base, covered, pending
 
 
 def current_state(spark: SparkSession, root: str) -> DataFrame:
-    """The newest complete snapshot (an empty table when there is none)."""
-    snaps = _snapshots(spark, root)
-    if not snaps:
+    """One row per order: the latest state over the base and pending deltas."""
+    base, _, pending = _layout(spark, root)
+    paths = ([f"{root}/base/{base}/data"] if base else []) + [f"{root}/deltas/{d}" for d in pending]
+    if not paths:
         return spark.createDataFrame([], S.ORDERS_SCHEMA)
-    return spark.read.schema(S.ORDERS_SCHEMA).parquet(f"{root}/{snaps[-1]}")
+    rows = spark.read.schema(S.ORDERS_SCHEMA).parquet(*paths)
+    return latest_orders(rows).select(*COLUMNS)
 
 
-def upsert_orders(spark: SparkSession, feed: DataFrame, root: str) -> DataFrame:
-    """Merge ``feed`` rows into the state table at ``root``; return the new state."""
-    snaps = _snapshots(spark, root)
-    number = int(snaps[-1][len(SNAPSHOT_PREFIX):]) + 1 if snaps else 1
-    merged = latest_orders(current_state(spark, root).unionByName(feed.select(*S.ORDERS_SCHEMA.fieldNames())))
-    target = f"{root}/{SNAPSHOT_PREFIX}{number:08d}"
-    merged.select(*S.ORDERS_SCHEMA.fieldNames()).write.mode("overwrite").parquet(target)
-    return spark.read.schema(S.ORDERS_SCHEMA).parquet(target)
+def append_delta(feed: DataFrame, root: str, name: str) -> None:
+    """Write ``feed`` as delta ``name``; writing the same name again replaces it."""
+    feed.select(*COLUMNS).write.mode("overwrite").parquet(f"{root}/deltas/{name}")
+
+
+def compact(spark: SparkSession, root: str) -> None:
+    """Fold the pending deltas into a new base snapshot."""
+    base, covered, pending = _layout(spark, root)
+    if not pending:
+        return
+    number = int(base[1:]) + 1 if base else 1
+    target = f"{root}/base/v{number:08d}"
+    current_state(spark, root).write.mode("overwrite").parquet(f"{target}/data")
+    names = sorted(covered | set(pending))
+    spark.createDataFrame([(n,) for n in names], "delta string").write.mode("overwrite").parquet(f"{target}/covers")
+
+
+def upsert_orders(spark: SparkSession, feed: DataFrame, root: str, delta_name: str | None = None,
+                  compact_after: int = COMPACT_AFTER) -> DataFrame:
+    """Merge ``feed`` rows into the state table at ``root``; return the new state.
+
+    ``delta_name`` makes the merge replace-on-retry (a stream passes its
+    batch id); by default every merge gets a fresh name.
+    """
+    append_delta(feed, root, delta_name or f"m-{uuid.uuid4().hex}")
+    if len(_layout(spark, root)[2]) >= compact_after:
+        compact(spark, root)
+    return current_state(spark, root)
 
 
 def order_state_upsert_report(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the whole order feed into a fresh state table, then merge it again.
 
     The second merge must change nothing; the returned table is the final
-    state.
+    state, compacted into one base snapshot.
     """
     feed = read_table(spark, folder, "shop_orders")
     root = job_folder(spark, "order_state")
     upsert_orders(spark, feed, root)
-    return upsert_orders(spark, feed, root)
+    upsert_orders(spark, feed, root)
+    compact(spark, root)
+    return current_state(spark, root)
 
 
 # The state table after merging the whole feed: each order's latest row.

@@ -115,3 +115,20 @@ def test_failed_run_leaves_published_reports_alone(spark, scratch):
         raise AssertionError("the run should fail")
     after = {name: sorted(os.listdir(os.path.join(scratch, name))) for name in os.listdir(scratch)}
     assert after == before
+
+
+def test_compaction_keeps_the_state(spark, scratch):
+    from basketry.sources.tables import load_tables
+    from tests.conftest import extract
+
+    feed = load_tables(spark, extract("odd")).orders
+    want = order_state.current_state(spark, scratch)
+    assert want.count() == 0
+    parts = feed.randomSplit([1.0, 1.0, 1.0, 1.0], seed=5)
+    for part in parts:
+        order_state.upsert_orders(spark, part, scratch, compact_after=2)
+    order_state.upsert_orders(spark, parts[0], scratch, compact_after=2)
+    from basketry.operators.latest import latest_orders
+    assert same_bag(order_state.current_state(spark, scratch).collect(), latest_orders(feed).collect())
+    order_state.compact(spark, scratch)
+    assert same_bag(order_state.current_state(spark, scratch).collect(), latest_orders(feed).collect())
