@@ -132,3 +132,18 @@ def test_compaction_keeps_the_state(spark, scratch):
     assert same_bag(order_state.current_state(spark, scratch).collect(), latest_orders(feed).collect())
     order_state.compact(spark, scratch)
     assert same_bag(order_state.current_state(spark, scratch).collect(), latest_orders(feed).collect())
+
+
+def test_inferred_text_scan_reads_every_row(spark, scratch):
+    from basketry.sources.tables import load_tables
+    from tests.conftest import extract
+
+    orders = load_tables(spark, extract("odd")).orders
+    path = os.path.join(scratch, "orders")
+    csv.write_text_table(orders, path)
+    back = csv.read_inferred(spark, path)
+    assert back.columns == orders.columns
+    assert dict(back.dtypes)["purchased_at"].startswith("timestamp")
+    got = back.select("order_id", F.col("purchased_at").cast("string"), "order_status").collect()
+    want = orders.select("order_id", F.date_format("purchased_at", "yyyy-MM-dd HH:mm:ss"), "order_status").collect()
+    assert same_bag(got, want)

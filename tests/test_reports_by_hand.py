@@ -154,3 +154,13 @@ def test_category_revenue_counts_repeated_catalogue_rows(shop):
     assert (2024, 1, "Toys", 132.0, 12, 1) in by_month
     pivot = {r[0]: r[1] for r in sales.category_month_pivot(shop.orders, shop.lines, products, 2024).collect()}
     assert pivot["Toys"] == 132.0
+
+
+def test_top_products_preview_follows_the_report(spark):
+    from basketry.sources.tables import load_tables
+    from tests.conftest import extract
+    t = load_tables(spark, extract("sf0.01"))
+    full = rows(products.product_performance(t.lines, t.products, t.reviews))
+    preview = rows(products.top_products_preview(t.lines, t.products, t.reviews, n=50))
+    assert [(r[2], r[3]) for r in preview] == [(r[2], r[3]) for r in full[:50]]
+    assert [(r[2], r[3]) for r in rows(products.top_product(t.lines, t.products, t.reviews))] == [(full[0][2], full[0][3])]
