@@ -12,12 +12,14 @@ from basketry.sources.tables import load_tables
 
 def orphan_order_lines(lines: DataFrame, orders: DataFrame) -> DataFrame:
     """Order lines whose order_id is absent from the orders extract (anti join)."""
-    return lines.join(orders.select("order_id"), "order_id", "left_anti").select(*lines.columns)
+    known = orders.select("order_id").distinct()
+    return lines.join(known, "order_id", "left_anti").select(*lines.columns)
 
 
 def orders_without_lines(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Orders (latest state) that have no order line."""
-    return (latest_orders(orders, ["order_status", "purchased_at"]).join(lines.select("order_id"), "order_id", "left_anti")
+    with_lines = lines.select("order_id").distinct()
+    return (latest_orders(orders, ["order_status", "purchased_at"]).join(with_lines, "order_id", "left_anti")
             .select("order_id", "order_status", "purchased_at"))
 
 
@@ -27,13 +29,15 @@ def orders_without_customer(orders: DataFrame, customers: DataFrame) -> DataFram
     A NULL transaction id matches nothing, so it is reported too.
     """
     pairs = orders.select("order_id", "customer_trx_id").distinct()
-    return pairs.join(customers.select("customer_trx_id"), "customer_trx_id", "left_anti") \
-        .select("order_id", "customer_trx_id")
+    known = customers.select("customer_trx_id").distinct()
+    return pairs.join(known, "customer_trx_id", "left_anti").select("order_id", "customer_trx_id")
 
 
 def unsold_products(products: DataFrame, lines: DataFrame) -> DataFrame:
     """Catalogue rows whose product never appears on an order line."""
-    sold = lines.select("product_id").where(F.col("product_id").isNotNull())
+    # Distinct ids are aggregated inside each task before the shuffle, so the
+    # anti join moves one row per product, not one per line.
+    sold = lines.select("product_id").where(F.col("product_id").isNotNull()).distinct()
     return products.join(sold, "product_id", "left_anti").select("product_id", "category")
 
 
