@@ -20,14 +20,19 @@ def test_dense_rank_matches_brute_force(spark):
     data = [(f"s{i}", rnd.choice([None, 1.0, 2.0, 2.0, 3.5]), rnd.choice([1, 2, 2, 3]), rnd.choice(["a", "b", None]))
             for i in range(300)]
     df = spark.createDataFrame(data, "seller string, revenue double, orders int, grp string")
-    for buckets in (1, 3, 7):
+    for buckets, single in ((1, 0), (3, 0), (7, 0), (None, 1000)):
         got = {r["seller"]: r["rank"] for r in dense_rank_by(df, [("revenue", True), ("orders", True)],
-                                                             buckets=buckets).collect()}
+                                                             buckets=buckets, single_task_rows=single).collect()}
         keys = sorted({(r[1], r[2]) for r in data}, key=lambda k: (k[0] is None, -(k[0] or 0), -k[1]))
         want = {r[0]: keys.index((r[1], r[2])) + 1 for r in data}
         assert got == want
-    by_group = {r["seller"]: r["rank"] for r in dense_rank_by(df, [("revenue", True)], partition_by=["grp"],
-                                                              buckets=4).collect()}
+    for single in (0, 1000):
+        by_group = {r["seller"]: r["rank"] for r in dense_rank_by(df, [("revenue", True)], partition_by=["grp"],
+                                                                  buckets=4, single_task_rows=single).collect()}
+        _check_group_ranks(data, by_group)
+
+
+def _check_group_ranks(data, by_group):
     for g in ("a", "b", None):
         members = [r for r in data if r[3] == g]
         keys = sorted({r[1] for r in members}, key=lambda k: (k is None, -(k or 0)))
@@ -38,8 +43,13 @@ def test_sequence_by_numbers_each_group(spark):
     rnd = random.Random(5)
     data = [(rnd.choice(["a", "b", "c"]), f"o{i:03d}", rnd.randint(0, 20)) for i in range(200)]
     df = spark.createDataFrame(data, "grp string, id string, t int")
-    got = {(r["grp"], r["id"]): (r["seq"], r["_prev_t"])
-           for r in sequence_by(df, ["grp"], [("t", False), ("id", False)]).collect()}
+    for single in (0, 1000):
+        got = {(r["grp"], r["id"]): (r["seq"], r["_prev_t"])
+               for r in sequence_by(df, ["grp"], [("t", False), ("id", False)], single_task_rows=single).collect()}
+        _check_sequence(data, got)
+
+
+def _check_sequence(data, got):
     for g in ("a", "b", "c"):
         ordered = sorted((r for r in data if r[0] == g), key=lambda r: (r[2], r[1]))
         for i, r in enumerate(ordered):
