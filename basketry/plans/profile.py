@@ -53,7 +53,7 @@ def dataset_schema(spark: SparkSession, tables: ShopTables) -> DataFrame:
 
 def _distinct_with_null(c: str) -> Column:
     """Distinct values of ``c`` where NULL, if present, counts as one more."""
-    return F.count_distinct(c) + F.max(F.when(F.col(c).isNull(), 1).otherwise(0))
+    return F.count_distinct(c) + F.coalesce(F.max(F.when(F.col(c).isNull(), 1).otherwise(0)), F.lit(0))
 
 
 def entity_totals(tables: ShopTables) -> DataFrame:
@@ -171,9 +171,9 @@ UNION ALL SELECT 'order_reviews', COUNT(*), 7,
 """
 
 ENTITY_TOTALS_SQL = """
-SELECT 'Total Orders' AS metric, CAST(COUNT(DISTINCT order_id) + MAX(CASE WHEN order_id IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS value FROM shop_orders
-UNION ALL SELECT 'Total Customers', CAST(COUNT(DISTINCT customer_trx_id) + MAX(CASE WHEN customer_trx_id IS NULL THEN 1 ELSE 0 END) AS BIGINT) FROM customer_list
-UNION ALL SELECT 'Total Sellers', CAST(COUNT(DISTINCT seller_id) + MAX(CASE WHEN seller_id IS NULL THEN 1 ELSE 0 END) AS BIGINT) FROM order_lines
+SELECT 'Total Orders' AS metric, CAST(COUNT(DISTINCT order_id) + COALESCE(MAX(CASE WHEN order_id IS NULL THEN 1 ELSE 0 END), 0) AS BIGINT) AS value FROM shop_orders
+UNION ALL SELECT 'Total Customers', CAST(COUNT(DISTINCT customer_trx_id) + COALESCE(MAX(CASE WHEN customer_trx_id IS NULL THEN 1 ELSE 0 END), 0) AS BIGINT) FROM customer_list
+UNION ALL SELECT 'Total Sellers', CAST(COUNT(DISTINCT seller_id) + COALESCE(MAX(CASE WHEN seller_id IS NULL THEN 1 ELSE 0 END), 0) AS BIGINT) FROM order_lines
 """
 
 ENTITY_TOTALS_STRICT_SQL = """

@@ -164,3 +164,15 @@ def test_top_products_preview_follows_the_report(spark):
     preview = rows(products.top_products_preview(t.lines, t.products, t.reviews, n=50))
     assert [(r[2], r[3]) for r in preview] == [(r[2], r[3]) for r in full[:50]]
     assert [(r[2], r[3]) for r in rows(products.top_product(t.lines, t.products, t.reviews))] == [(full[0][2], full[0][3])]
+
+
+def test_reports_over_empty_tables(spark, shop):
+    from basketry.sources.tables import ShopTables
+    empty = ShopTables(*(df.limit(0) for df in (shop.orders, shop.customers, shop.lines, shop.products,
+                                                   shop.reviews)))
+    assert dict(rows(profile.entity_totals(empty))) == {"Total Orders": 0, "Total Customers": 0,
+                                                         "Total Sellers": 0}
+    assert [r[1] for r in rows(profile.dataset_profile(empty))] == [0, 0, 0, 0, 0]
+    assert rows(sales.category_revenue(empty.orders, empty.lines, empty.products)) == []
+    assert rows(sellers.seller_ranking(empty.lines)) == []
+    assert rows(products.top_product(empty.lines, empty.products, empty.reviews)) == []
