@@ -176,3 +176,13 @@ def test_reports_over_empty_tables(spark, shop):
     assert rows(sales.category_revenue(empty.orders, empty.lines, empty.products)) == []
     assert rows(sellers.seller_ranking(empty.lines)) == []
     assert rows(products.top_product(empty.lines, empty.products, empty.reviews)) == []
+
+
+def test_orders_by_status_normalises_the_current_status(shop):
+    assert sorted_rows(orders.orders_by_status(shop.orders)) == [("canceled", 1), ("delivered", 3)]
+
+
+def test_revenue_by_age_band_and_gender(shop):
+    # t1 ('F', 30) and t3 ('female ', 30) are one group; t2 has no gender; t9 has no customer row.
+    got = sorted_rows(customers.revenue_by_age_gender(shop.customers, shop.orders, shop.lines))
+    assert got == [("25-34", "female", 31.0, 2), ("65+", "unknown", 22.0, 1)]
