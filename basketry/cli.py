@@ -84,6 +84,8 @@ REPORTS: dict[str, Callable[[ShopTables], DataFrame]] = {
     "seller_category_mix": lambda t: sellers.seller_category_mix(t.lines, t.products),
     "basket_value_by_country": lambda t: sales.basket_value_by_country(t.orders, t.lines, t.customers),
     "review_answer_rate": lambda t: reviews.review_answer_rate(t.reviews),
+    "category_review_scores": lambda t: products.category_review_scores(t.lines, t.products, t.reviews),
+    "seller_delivery_sla_by_month": lambda t: delivery.seller_delivery_sla_by_month(t.orders, t.lines),
     "approx_order_value_median": lambda t: approx.approx_order_value_median(t.lines),
     "approx_revenue_quantiles": lambda t: approx.approx_revenue_quantiles(t.lines, t.products),
     "approx_delay_percentiles": lambda t: approx.approx_delay_percentiles(t.orders),

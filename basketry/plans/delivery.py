@@ -85,6 +85,21 @@ def delivery_by_seller(orders: DataFrame, lines: DataFrame) -> DataFrame:
                       (F.col("_avg") / 3600.0).alias("avg_delay_hours"))
 
 
+def seller_delivery_sla_by_month(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per seller and purchase month: lines, lines with a known hand-over delay, late ones, late share.
+
+    Each line pairs once with its order's latest state; orders without a
+    purchase time drop.
+    """
+    latest = latest_orders(orders, ["purchased_at", "carrier_at"]).where(F.col("purchased_at").isNotNull())
+    paired = (lines.select("order_id", "seller_id", "ship_limit_at").join(latest, "order_id")
+              .withColumn("_delay", seconds_between("carrier_at", "ship_limit_at")))
+    agg = paired.groupBy("seller_id", F.year("purchased_at").alias("year"), F.month("purchased_at").alias("month")) \
+        .agg(F.count(F.lit(1)).alias("lines"), F.count("_delay").alias("known"),
+             F.count_if(F.col("_delay") > 0).alias("late"))
+    return agg.withColumn("late_rate", F.when(F.col("known") > 0, F.col("late") / F.col("known")))
+
+
 def late_rate_by_month(orders: DataFrame) -> DataFrame:
     """Share of delivered orders that arrived after the promised day, by purchase month."""
     d = _delivered(orders).where(F.col("purchased_at").isNotNull())
@@ -144,6 +159,11 @@ def delivery_by_seller_report(spark: SparkSession, folder: str) -> DataFrame:
     return delivery_by_seller(t.orders, t.lines)
 
 
+def seller_delivery_sla_by_month_report(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_tables(spark, folder)
+    return seller_delivery_sla_by_month(t.orders, t.lines)
+
+
 def late_rate_by_month_report(spark: SparkSession, folder: str) -> DataFrame:
     return late_rate_by_month(read_table(spark, folder, "shop_orders"))
 
@@ -226,3 +246,14 @@ j AS (SELECT v.s,
 SELECT bucket, COUNT(*) AS reviews, {sql_rounded_mean('SUM(s)', 'COUNT(*)', 4)} AS avg_score
 FROM j GROUP BY bucket ORDER BY bucket
 """
+
+SELLER_DELIVERY_SLA_BY_MONTH_SQL = f"""
+WITH {SQL_LATEST_ORDERS},
+p AS (SELECT l.seller_id, CAST(year(o.purchased_at) AS INTEGER) AS year,
+             CAST(month(o.purchased_at) AS INTEGER) AS month, {_DELAY_SQL} AS d
+      FROM order_lines l JOIN latest_orders o ON l.order_id = o.order_id
+      WHERE o.purchased_at IS NOT NULL)
+SELECT seller_id, year, month, COUNT(*) AS lines, COUNT(d) AS known, COUNT(*) FILTER (WHERE d > 0) AS late,
+       CASE WHEN COUNT(d) > 0 THEN (COUNT(*) FILTER (WHERE d > 0)) / COUNT(d) END AS late_rate
+FROM p GROUP BY 1, 2, 3
+"""

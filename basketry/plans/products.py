@@ -70,6 +70,24 @@ def top_products_per_category(lines: DataFrame, products: DataFrame, k: int = 5)
     return (top.select("category", F.col("position").cast("int"), "product_id", "quantity", "revenue"))
 
 
+def category_review_scores(lines: DataFrame, products: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Item-weighted mean review score per category, weighted as the product report is.
+
+    Each line pairs with every valid review of its order; lines are reduced
+    per product before the catalogue lookup, and a product listed under
+    several catalogue rows counts once per row.
+    """
+    scored = lines.join(order_review_totals(reviews), "order_id", "left")
+    per_product = scored.groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("_lines"), F.sum("_score_sum").alias("_sum"),
+        F.sum("_score_pairs").alias("_pairs"))
+    agg = (with_category(per_product, products).groupBy("category")
+           .agg(F.sum("_lines").alias("lines"), F.sum("_sum").alias("_sum"), F.sum("_pairs").alias("_pairs")))
+    pairs = F.coalesce(F.col("_pairs"), F.lit(0)).cast("long")
+    return agg.select("category", "lines", pairs.alias("review_pairs"),
+                      rounded_mean("_sum", pairs, 4).alias("avg_score"))
+
+
 # --- jobs over an extract folder -------------------------------------------
 
 def product_performance_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -87,6 +105,11 @@ def top_products_preview_report(spark: SparkSession, folder: str) -> DataFrame:
     return top_products_preview(t.lines, t.products, t.reviews)
 
 
+def category_review_scores_report(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_tables(spark, folder)
+    return category_review_scores(t.lines, t.products, t.reviews)
+
+
 def top_products_per_category_report(spark: SparkSession, folder: str) -> DataFrame:
     t = load_tables(spark, folder)
     return top_products_per_category(t.lines, t.products)
@@ -122,3 +145,15 @@ r AS (SELECT *, row_number() OVER (PARTITION BY category
 SELECT category, CAST(position AS INTEGER) AS position, product_id, quantity, revenue
 FROM r WHERE position <= 5 ORDER BY category, position
 """
+
+CATEGORY_REVIEW_SCORES_SQL = f"""
+WITH r AS (SELECT order_id, SUM(s) AS ss, COUNT(*) AS sc
+           FROM (SELECT order_id, {sql_valid_score('score')} AS s FROM order_reviews) WHERE s IS NOT NULL
+           GROUP BY order_id)
+SELECT COALESCE(c.category, 'Unknown') AS category, COUNT(*) AS lines,
+       CAST(COALESCE(SUM(r.sc), 0) AS BIGINT) AS review_pairs,
+       {sql_rounded_mean('SUM(r.ss)', 'COALESCE(SUM(r.sc), 0)', 4)} AS avg_score
+FROM order_lines l LEFT JOIN r ON l.order_id = r.order_id
+LEFT JOIN product_catalog c ON l.product_id = c.product_id
+GROUP BY 1
+"""
