@@ -23,3 +23,12 @@ def test_every_listed_report_builds(spark):
     tables = load_tables(spark, extract("sf0.001"))
     for name, build in cli.REPORTS.items():
         assert build(tables).columns, name
+
+
+def test_full_run_and_ingest_commands(spark, scratch):
+    reports = os.path.join(scratch, "reports")
+    cli.main(["full-run", "--input", extract("sf0.001"), "--output", reports])
+    assert len([d for d in os.listdir(reports) if not d.startswith(".")]) == 9
+    typed = os.path.join(scratch, "typed")
+    cli.main(["ingest", "--input", extract("sf0.001"), "--output", typed])
+    assert dict(spark.read.parquet(os.path.join(typed, "order_reviews")).dtypes)["score"] == "int"
