@@ -147,3 +147,15 @@ def test_inferred_text_scan_reads_every_row(spark, scratch):
     got = back.select("order_id", F.col("purchased_at").cast("string"), "order_status").collect()
     want = orders.select("order_id", F.date_format("purchased_at", "yyyy-MM-dd HH:mm:ss"), "order_status").collect()
     assert same_bag(got, want)
+
+
+def test_quarantine_splits_every_review(spark, scratch):
+    shop = make_tables(spark)
+    bad = publish.quarantine_reviews(spark, shop.reviews, scratch)
+    good = spark.read.parquet(os.path.join(scratch, "reviews"))
+    assert good.count() + bad.count() == shop.reviews.count()
+    assert dict(good.dtypes)["score"] == "int" and dict(good.dtypes)["created_at"] == "timestamp_ntz"
+    assert sorted(r["review_id"] for r in good.collect()) == ["r1", "r2", "r3"]
+    # Running again replaces both tables rather than adding to them.
+    publish.quarantine_reviews(spark, shop.reviews, scratch)
+    assert spark.read.parquet(os.path.join(scratch, "reviews")).count() == 3
