@@ -146,3 +146,21 @@ def test_reports_stay_exact_with_a_hot_key(spark):
               for i in range(600)]
     latest = latest_orders(spark.createDataFrame(states, S.ORDERS_SCHEMA).repartition(8)).collect()
     assert [(r["order_id"], r["order_status"]) for r in latest] == [("hot", "s599")]
+
+
+def test_weighted_category_equals_repeating_rows(spark):
+    from basketry.operators.lookup import with_category, with_weighted_category
+
+    lines = spark.createDataFrame([("p1", 2), ("p2", 1), (None, 3), ("p9", 1)], "product_id string, _weight long")
+    # p1 listed three times under two categories; p2 once with no category.
+    products = spark.createDataFrame(
+        [("p1", "A", 1.0, 1.0, 1.0, 1.0), ("p1", "A", 1.0, 1.0, 1.0, 1.0), ("p1", "B", 1.0, 1.0, 1.0, 1.0),
+         ("p2", None, 1.0, 1.0, 1.0, 1.0)], S.PRODUCTS_SCHEMA)
+    weighted = {(r["product_id"], r["category"]): r["_weight"]
+                for r in with_weighted_category(lines, products).collect()}
+    repeated = {}
+    for r in with_category(lines, products).collect():
+        key = (r["product_id"], r["category"])
+        repeated[key] = repeated.get(key, 0) + r["_weight"]
+    assert weighted == repeated == {("p1", "A"): 4, ("p1", "B"): 2, ("p2", "Unknown"): 1,
+                                    (None, "Unknown"): 3, ("p9", "Unknown"): 1}
