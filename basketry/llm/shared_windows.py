@@ -94,8 +94,8 @@ def span_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
     return (values ^ values >> np.uint64(32)) * ODD
 
 
-def find_fragments(codes: np.ndarray, begins: np.ndarray, length: int, run: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First window, number of windows and anchor of each fragment.
+def find_fragments(codes: np.ndarray, begins: np.ndarray, length: int, run: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first window and the anchor of each fragment.
 
     ``begins`` has the first unit of each document, and the end of the last.
     """
@@ -110,8 +110,7 @@ def find_fragments(codes: np.ndarray, begins: np.ndarray, length: int, run: int)
     anchors = (least[windows] & place).astype(np.int64)
     new = np.ones(len(windows), bool)
     new[1:] = (np.diff(anchors) != 0) | (np.diff(windows) != 1)
-    first = np.flatnonzero(new)
-    return windows[first], np.diff(np.append(first, len(windows))), anchors[first]
+    return windows[new], anchors[new]
 
 
 class Group:
@@ -122,9 +121,13 @@ class Group:
         self.text = spread(row["text"])
         self.offsets = np.concatenate([[0], np.cumsum(row["sizes"])]).astype(np.int64)
         self.starts, self.ends, self.codes, self.begins = windows.split(self.text, self.offsets)
-        self.first, self.count, anchors = spread(row["fragments"], np.int32).astype(np.int64).reshape(3, -1).cumsum(axis=1)
-        self.keys = self._keys(anchors, windows.run)
+        steps, ahead = spread(row["fragments"], np.int32).astype(np.int64).reshape(2, -1)
+        self.first = np.cumsum(steps)
+        self.keys = self._keys(self.first + ahead, windows.run)
         document = np.searchsorted(self.begins, self.first, side="right") - 1
+        # A fragment ends where the next one or the last window of its document is.
+        following = np.append(self.first[1:], len(self.codes))
+        self.count = np.minimum(following, self.begins[document + 1] - windows.length + 1) - self.first
         self.has_id = np.array([i is not None for i in self.ids], bool)[document]
         self.owner = np.array([i or 0 for i in self.ids], np.int64)[document]
 
@@ -146,15 +149,15 @@ def _pack(docs: DataFrame, windows: Windows) -> DataFrame:
             for part in by_size(np.fromiter(map(len, texts), np.int64, len(texts)), GROUP_BYTES):
                 text, offsets = flat_bytes(texts[part])
                 _, _, codes, begins = windows.split(text, offsets)
-                found = np.stack(find_fragments(codes, begins, windows.length, windows.run))
+                first, anchors = find_fragments(codes, begins, windows.length, windows.run)
+                found = np.stack([np.diff(first, prepend=0), anchors - first]).astype(np.int32)
                 yield pa.RecordBatch.from_pylist([{
                     "ids": ids[part], "sizes": np.diff(offsets).tolist(), "text": squeeze(text),
-                    "fragments": squeeze(np.diff(found, prepend=0, axis=1).astype(np.int32))}])
+                    "fragments": squeeze(found)}])
 
     packed = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
         run, "ids array<long>, sizes array<long>, text binary, fragments binary")
-    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return packed.withColumn("group", F.monotonically_increasing_id()).repartition(partitions, "group").checkpoint()
+    return packed.withColumn("group", F.monotonically_increasing_id()).checkpoint()
 
 
 def _shared_anchors(packed: DataFrame, windows: Windows, buckets: int) -> DataFrame:
@@ -182,9 +185,11 @@ def _shared_anchors(packed: DataFrame, windows: Windows, buckets: int) -> DataFr
 
     def meet(table: pa.Table) -> pa.Table:
         parts = [np.cumsum(spread(x.as_py(), np.uint64)) for x in table["hashes"]]
-        keys, counts = np.unique(np.concatenate(parts) >> np.uint64(1), return_counts=True)
-        common = keys[counts > 1]
-        answers = [p[np.isin(p >> np.uint64(1), common) | (p & np.uint64(1) == 1)] >> np.uint64(1) for p in parts]
+        hashes = np.concatenate(parts)
+        _, number, counts = np.unique(hashes >> np.uint64(1), return_inverse=True, return_counts=True)
+        common = (counts[number] > 1) | (hashes & np.uint64(1) == 1)
+        cuts = np.cumsum([len(p) for p in parts])[:-1]
+        answers = [p[c] >> np.uint64(1) for p, c in zip(parts, np.split(common, cuts))]
         return pa.table({"group": table["group"], "shared": [squeeze(np.diff(a, prepend=np.uint64(0))) for a in answers]})
 
     return (packed.mapInArrow(send, "bucket long, group long, hashes binary")
