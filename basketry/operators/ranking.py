@@ -1,11 +1,10 @@
 """Dense ranks and per-group top-k that stay distributed.
 
 A window without ``partitionBy`` sorts every row in one task. ``dense_rank_by``
-instead ranks the distinct sort keys. A key table of proven small size (it is
-counted first) is numbered in one task; a larger one is range-partitioned,
-sorted inside each partition, numbered there, and each partition's numbers
-are shifted by the count of keys in earlier partitions, so only the
-per-partition counts (one row per partition) meet in one place. Equal keys
+instead ranks the distinct sort keys: they are range-partitioned, sorted inside
+each partition and numbered there, and each partition's numbers are shifted by
+the count of keys in earlier partitions, so only the per-partition counts (one
+row per partition) meet in one place. Equal keys
 are one row of the key table, so ties never make a hot partition.
 """
 
@@ -21,10 +20,6 @@ from basketry.sources.workspace import ensure_checkpoint_dir
 # (column, descending) pairs; descending keys put NULL last, ascending first.
 SortKey = tuple[str, bool]
 
-# Tables up to this many rows are numbered by one sorted window in a single
-# task, after counting them; larger ones take the range-partitioned path.
-SINGLE_TASK_ROWS = 1_000_000
-
 
 def sort_spec(key: SortKey) -> Column:
     name, descending = key
@@ -32,21 +27,17 @@ def sort_spec(key: SortKey) -> Column:
 
 
 def global_positions(df: DataFrame, key_cols: Sequence[str], specs: Sequence[Column],
-                     buckets: int | None = None, single_task_rows: int = SINGLE_TASK_ROWS) -> DataFrame:
+                     buckets: int | None = None) -> DataFrame:
     """Number the rows of ``df`` 1..n in ``specs`` order, as column ``_global``.
 
-    The table is counted first. Up to ``single_task_rows`` rows it is
-    numbered by one window in a single task, a size the count has proven.
-    Beyond that, rows are range-partitioned on the sort, sorted within each
-    partition and numbered there; each partition's numbers are then shifted
+    Rows are range-partitioned on the sort, sorted within each partition and
+    numbered there; each partition's numbers are then shifted
     by the count of rows in earlier partitions. That numbered table is
     checkpointed once so its range partitioning, which Spark samples at run
     time, is fixed before the offsets are derived from it. Rows with equal
     sort keys get distinct, arbitrary consecutive numbers.
     """
     spark = df.sparkSession
-    if single_task_rows and df.count() <= single_task_rows:
-        return df.select(*key_cols, F.row_number().over(Window.orderBy(*specs)).cast("long").alias("_global"))
     ensure_checkpoint_dir(spark)
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     part = F.spark_partition_id().cast("long")
@@ -79,8 +70,7 @@ def _within_partition(positions: DataFrame, partition_by: Sequence[str], col: st
 
 
 def dense_rank_by(df: DataFrame, order_by: Sequence[SortKey], partition_by: Sequence[str] = (),
-                  rank_col: str = "rank", buckets: int | None = None,
-                  single_task_rows: int = SINGLE_TASK_ROWS) -> DataFrame:
+                  rank_col: str = "rank", buckets: int | None = None) -> DataFrame:
     """Add ``rank_col``: the dense rank of each row's sort key.
 
     Within each ``partition_by`` group, rows are ranked by ``order_by``; rows
@@ -90,7 +80,7 @@ def dense_rank_by(df: DataFrame, order_by: Sequence[SortKey], partition_by: Sequ
     """
     key_cols = list(partition_by) + [name for name, _ in order_by]
     specs = [F.col(p).asc_nulls_first() for p in partition_by] + [sort_spec(k) for k in order_by]
-    positions = global_positions(df.select(*key_cols).distinct(), key_cols, specs, buckets, single_task_rows)
+    positions = global_positions(df.select(*key_cols).distinct(), key_cols, specs, buckets)
     ranked = _within_partition(positions, partition_by, rank_col)
     ranked = ranked.select(*[F.col(c).alias(f"_k_{c}") for c in key_cols],
                            F.col(rank_col).cast("int").alias(rank_col))
@@ -99,7 +89,7 @@ def dense_rank_by(df: DataFrame, order_by: Sequence[SortKey], partition_by: Sequ
 
 
 def sequence_by(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[SortKey],
-                seq_col: str = "seq", single_task_rows: int = SINGLE_TASK_ROWS) -> DataFrame:
+                seq_col: str = "seq") -> DataFrame:
     """Number rows 1..n within each group and attach the previous row's sort values.
 
     ``partition_by`` plus ``order_by`` must identify each row. The previous
@@ -111,7 +101,7 @@ def sequence_by(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[S
     order_names = [name for name, _ in order_by]
     key_cols = list(partition_by) + order_names
     specs = [F.col(p).asc_nulls_first() for p in partition_by] + [sort_spec(k) for k in order_by]
-    positions = global_positions(df.select(*key_cols), key_cols, specs, single_task_rows=single_task_rows)
+    positions = global_positions(df.select(*key_cols), key_cols, specs)
     numbered = _within_partition(positions, partition_by, seq_col)
     first = order_names[0]
     prev = numbered.select((F.col("_global") + 1).alias("_global"),

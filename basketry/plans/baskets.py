@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from basketry.operators.components import connected_components
 from basketry.sources.tables import read_table
+from basketry.sources.workspace import ensure_checkpoint_dir
 
 
 def basket_items(lines: DataFrame) -> DataFrame:
@@ -15,61 +16,23 @@ def basket_items(lines: DataFrame) -> DataFrame:
             .select("order_id", "product_id").distinct())
 
 
-# Baskets with more distinct candidate products than this are "large": their
-# pairs are not enumerated one by one but counted through joins (see below).
-LARGE_BASKET = 64
-
-
-def copurchase_pairs(lines: DataFrame, min_orders: int = 2, large_basket: int | None = LARGE_BASKET) -> DataFrame:
+def copurchase_pairs(lines: DataFrame, min_orders: int = 2) -> DataFrame:
     """Unordered pairs of different products bought together in >= ``min_orders`` orders.
 
     A pair cannot be in more orders than either of its products, so products
     found in fewer than ``min_orders`` orders are dropped first (the Apriori
-    bound, which prunes exactly).
-
-    Ordinary baskets (at most ``large_basket`` candidate products) list their
-    pairs through a self-join on the order. Large baskets never list their
-    own pairs: a pair of theirs can only reach the threshold if it also
-    occurs in another basket, so the candidates are the pairs of ordinary
-    baskets plus the pairs shared by two large baskets, and each candidate's
-    count in large baskets is found by joining it to their items. Work
-    therefore grows with the ordinary baskets and with the pairs that large
-    baskets really share, not with the square of the largest basket.
+    bound, which prunes exactly). The rest is written once and joined with
+    itself on the order; adaptive execution splits the tasks of large baskets.
     """
+    ensure_checkpoint_dir(lines.sparkSession)
     items = basket_items(lines)
     frequent = (items.groupBy("product_id").agg(F.count(F.lit(1)).alias("_n"))
                 .where(F.col("_n") >= min_orders).select("product_id"))
-    kept = items.join(frequent, "product_id", "left_semi")
-    if min_orders < 2:
-        # Every pair of every basket is then a result, so all are listed.
-        large_basket = None
-    sizes = kept.groupBy("order_id").agg(F.count(F.lit(1)).alias("_size"))
-    tagged = kept.join(sizes, "order_id")
-    is_large = F.lit(False) if large_basket is None else F.col("_size") > large_basket
-    small = tagged.where(~is_large).select("order_id", "product_id")
-    large = tagged.where(is_large).select("order_id", "product_id")
-
-    def pairs_within(df: DataFrame, group: list[str]) -> DataFrame:
-        a = df.select(*group, F.col("product_id").alias("product_a"))
-        b = df.select(*group, F.col("product_id").alias("product_b"))
-        return a.join(b, group).where(F.col("product_a") < F.col("product_b"))
-
-    small_counts = (pairs_within(small, ["order_id"]).groupBy("product_a", "product_b")
-                    .agg(F.count(F.lit(1)).alias("_n")))
-    # Pairs held by two large baskets: baskets are paired through each shared
-    # product, then the products they share are paired.
-    first = large.select(F.col("order_id").alias("_l1"), "product_id")
-    second = large.select(F.col("order_id").alias("_l2"), "product_id")
-    shared = first.join(second, "product_id").where(F.col("_l1") < F.col("_l2"))
-    candidates = (small_counts.select("product_a", "product_b")
-                  .unionByName(pairs_within(shared, ["_l1", "_l2"]).select("product_a", "product_b"))
-                  .distinct())
-    in_a = large.select(F.col("order_id").alias("_l"), F.col("product_id").alias("product_a"))
-    in_b = large.select(F.col("order_id").alias("_l"), F.col("product_id").alias("product_b"))
-    large_counts = (candidates.join(in_a, "product_a").join(in_b, ["_l", "product_b"])
-                    .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("_n")))
-    return (small_counts.unionByName(large_counts).groupBy("product_a", "product_b")
-            .agg(F.sum("_n").cast("long").alias("orders"))
+    kept = items.join(frequent, "product_id", "left_semi").checkpoint()
+    first = kept.select("order_id", F.col("product_id").alias("product_a"))
+    second = kept.select("order_id", F.col("product_id").alias("product_b"))
+    return (first.join(second, "order_id").where(F.col("product_a") < F.col("product_b"))
+            .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders"))
             .where(F.col("orders") >= min_orders))
 
 

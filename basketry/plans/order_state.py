@@ -74,10 +74,10 @@ def append_delta(feed: DataFrame, root: str, name: str) -> None:
     feed.select(*COLUMNS).write.mode("overwrite").parquet(f"{root}/deltas/{name}")
 
 
-def compact(spark: SparkSession, root: str) -> None:
-    """Fold the pending deltas into a new base snapshot."""
+def compact(spark: SparkSession, root: str, at_least: int = 1) -> None:
+    """Fold the pending deltas into a new base snapshot, if there are ``at_least`` so many."""
     base, covered, pending = _layout(spark, root)
-    if not pending:
+    if len(pending) < max(1, at_least):
         return
     number = int(base[1:]) + 1 if base else 1
     target = f"{root}/base/v{number:08d}"
@@ -94,8 +94,7 @@ def upsert_orders(spark: SparkSession, feed: DataFrame, root: str, delta_name: s
     batch id); by default every merge gets a fresh name.
     """
     append_delta(feed, root, delta_name or f"m-{uuid.uuid4().hex}")
-    if len(_layout(spark, root)[2]) >= compact_after:
-        compact(spark, root)
+    compact(spark, root, compact_after)
     return current_state(spark, root)
 
 

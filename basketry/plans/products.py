@@ -21,7 +21,9 @@ def _report_order() -> list:
 
 def product_performance(lines: DataFrame, products: DataFrame, reviews: DataFrame,
                         sort: bool = True) -> DataFrame:
-    """Per (product, category): units, revenue, mean review score and pair count.
+    """Per product and catalogue row: units, revenue, mean review score and pair count.
+
+    A product that is listed twice has two rows, also if both name one category.
 
     Each line pairs with every valid review of its order. Reviews are first
     reduced to a score sum and count per order, so the join adds two numbers
@@ -34,9 +36,7 @@ def product_performance(lines: DataFrame, products: DataFrame, reviews: DataFram
     per_product = scored.groupBy("product_id").agg(
         F.count(F.lit(1)).alias("_units"), F.sum("revenue").alias("_revenue"),
         F.sum("_score_sum").alias("_score_sum"), F.sum("_score_pairs").alias("_pairs"))
-    agg = (with_category(per_product, products).groupBy("product_id", "category")
-           .agg(F.sum("_units").alias("quantity_sold"), F.sum("_revenue").alias("_revenue"),
-                F.sum("_score_sum").alias("_score_sum"), F.sum("_pairs").alias("_pairs")))
+    agg = with_category(per_product, products).withColumnRenamed("_units", "quantity_sold")
     known = F.col("product_id").isNotNull()
     pairs = F.coalesce(F.col("_pairs"), F.lit(0))
     result = agg.select(
@@ -121,16 +121,16 @@ PRODUCT_PERFORMANCE_SQL = f"""
 WITH r AS (SELECT order_id, SUM(s) AS ss, COUNT(*) AS sc
            FROM (SELECT order_id, {sql_valid_score('score')} AS s FROM order_reviews) WHERE s IS NOT NULL
            GROUP BY order_id),
-x AS (SELECT l.product_id, COALESCE(c.category, 'Unknown') AS category, {sql_revenue('l')} AS revenue,
-             r.ss, r.sc
-      FROM order_lines l LEFT JOIN r ON l.order_id = r.order_id
-      LEFT JOIN product_catalog c ON l.product_id = c.product_id)
-SELECT product_id, category, COUNT(*) AS quantity_sold,
-       CAST(ROUND(SUM(revenue), 2) AS DOUBLE) AS total_revenue,
-       CASE WHEN product_id IS NOT NULL THEN {sql_rounded_mean('SUM(ss)', 'COALESCE(SUM(sc), 0)', 4)} END AS avg_review_score,
-       CASE WHEN product_id IS NOT NULL THEN CAST(COALESCE(SUM(sc), 0) AS BIGINT) END AS review_count
-FROM x GROUP BY product_id, category
-ORDER BY quantity_sold DESC, total_revenue DESC NULLS LAST, product_id NULLS LAST
+x AS (SELECT l.product_id, COUNT(*) AS quantity_sold,
+             CAST(ROUND(SUM({sql_revenue('l')}), 2) AS DOUBLE) AS total_revenue,
+             CASE WHEN l.product_id IS NOT NULL
+                  THEN {sql_rounded_mean('SUM(r.ss)', 'COALESCE(SUM(r.sc), 0)', 4)} END AS avg_review_score,
+             CASE WHEN l.product_id IS NOT NULL THEN CAST(COALESCE(SUM(r.sc), 0) AS BIGINT) END AS review_count
+      FROM order_lines l LEFT JOIN r ON l.order_id = r.order_id GROUP BY l.product_id)
+SELECT x.product_id, COALESCE(c.category, 'Unknown') AS category, quantity_sold, total_revenue,
+       avg_review_score, review_count
+FROM x LEFT JOIN product_catalog c ON x.product_id = c.product_id
+ORDER BY quantity_sold DESC, total_revenue DESC NULLS LAST, x.product_id NULLS LAST
 """
 
 TOP_PRODUCTS_PER_CATEGORY_SQL = f"""

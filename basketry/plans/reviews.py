@@ -108,11 +108,12 @@ def good_reviews(reviews: DataFrame) -> DataFrame:
 def sample_reviews_by_score(reviews: DataFrame, k: int = 100, seed: int = 7) -> DataFrame:
     """Up to ``k`` uniformly drawn reviews per valid score, without replacement.
 
-    Each row gets a seeded random key and the ``k`` smallest keys of each
+    Each row gets a seeded hash of its values as key, so the same seed draws the
+    same rows however the table is split, and the ``k`` smallest keys of each
     score are kept; the ``<= k`` filter on ``row_number`` lets Spark keep only
     ``k`` rows per score in every task before the shuffle.
     """
-    keyed = valid_reviews(reviews).withColumn("_key", F.rand(seed))
+    keyed = valid_reviews(reviews).withColumn("_key", F.xxhash64(F.lit(seed), *[F.col(c) for c in reviews.columns]))
     w = Window.partitionBy("valid_score").orderBy("_key")
     return (keyed.withColumn("_n", F.row_number().over(w)).where(F.col("_n") <= k)
             .select(*reviews.columns, "valid_score"))

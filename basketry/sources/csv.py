@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from basketry.functions.coerce import clean_column_name, parse_date, parse_minute_timestamp
+from basketry.sources.schemas import match_headers
 
 # Quoting shared by the report writer and reader: RFC 4180 doubled quotes,
 # values never trimmed, NULL as an empty field. Spark writes empty text as a
@@ -55,9 +56,14 @@ def read_raw_text(spark: SparkSession, path: str, sep: str = ";", multi_line: bo
                         for c in raw.columns])
 
 
-def read_inferred(spark: SparkSession, path: str, sep: str = ";", encoding: str = "UTF-8") -> DataFrame:
-    """Header and types inferred from the file (one extra pass), names cleaned."""
+def read_inferred(spark: SparkSession, path: str, sep: str = ";", encoding: str = "UTF-8",
+                  multi_line: bool = False) -> DataFrame:
+    """Header and types inferred from the file (one extra pass), names cleaned.
+
+    Set ``multi_line`` for files whose quoted text holds line breaks.
+    """
     df = (spark.read.option("header", "true").option("sep", sep).option("encoding", encoding)
+          .option("quote", '"').option("escape", '"').option("multiLine", str(multi_line).lower())
           .option("inferSchema", "true").csv(path))
     return clean_header(df)
 
@@ -79,13 +85,12 @@ def read_typed(spark: SparkSession, path: str, schema: T.StructType, sep: str =
                multi_line: bool = False) -> DataFrame:
     """Read delimited text and coerce each declared column by header name.
 
-    Columns missing from the header come back as NULL of the declared type;
-    extra columns are dropped.
+    A column missing from the header is an error; extra columns are dropped.
     """
     raw = read_raw_text(spark, path, sep=sep, multi_line=multi_line)
-    present = set(raw.columns)
+    headers = match_headers(raw.columns, schema)
     return raw.select(*[
-        (coerce_text(F.col(f.name), f.dataType) if f.name in present else F.lit(None).cast(f.dataType))
+        (coerce_text(F.col(f"`{headers[f.name]}`"), f.dataType) if headers[f.name] else F.lit(None).cast(f.dataType))
         .alias(f.name) for f in schema.fields])
 
 

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import types as T
 
+from basketry.functions.coerce import clean_column_name
+
 ORDERS = "shop_orders"
 CUSTOMERS = "customer_list"
 LINES = "order_lines"
@@ -76,3 +78,48 @@ NATURAL_KEYS = {
     PRODUCTS: ("product_id",),
     REVIEWS: ("review_id",),
 }
+
+# The shop's own headers, in lower case, where they differ from our column names.
+HEADER_NAMES = {
+    "order_purchase_timestamp": "purchased_at",
+    "order_approved_at": "approved_at",
+    "order_delivered_carrier_date": "carrier_at",
+    "order_delivered_customer_date": "delivered_at",
+    "order_estimated_delivery_date": "estimated_at",
+    "customer_postal_code": "postal_code",
+    "customer_city": "city",
+    "customer_country": "country",
+    "customer_country_code": "country_code",
+    "order_item_id": "item_no",
+    "shipping_limit_date": "ship_limit_at",
+    "freight_value": "freight",
+    "product_category_name": "category",
+    "product_weight_gr": "weight_g",
+    "product_length_cm": "length_cm",
+    "product_height_cm": "height_cm",
+    "product_width_cm": "width_cm",
+    "review_score": "score",
+    "review_comment_title_en": "title",
+    "review_comment_message_en": "message",
+    "review_creation_date": "created_at",
+    "review_answer_timestamp": "answered_at",
+}
+# The shop's own order files do not say when a row last changed.
+OPTIONAL_COLUMNS = {"updated_at"}
+
+
+def match_headers(headers: list[str], schema: T.StructType) -> dict[str, str | None]:
+    """The header in a file for each column of ``schema``.
+
+    Byte-order marks and white space around a header don't matter, and the
+    shop's own headers are understood. A missing column is an error, except
+    an optional one, which gets None.
+    """
+    found: dict[str, str] = {}
+    for header in headers:
+        name = clean_column_name(header).lower()
+        found.setdefault(HEADER_NAMES.get(name, name), header)
+    missing = [n for n in schema.names if n not in found and n not in OPTIONAL_COLUMNS]
+    if missing:
+        raise ValueError(f"no column {', '.join(missing)} among {', '.join(headers)}")
+    return {n: found.get(n) for n in schema.names}

@@ -6,6 +6,7 @@ import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from basketry.sources import schemas as S
 
@@ -40,8 +41,14 @@ def table_path(folder: str, name: str, fmt: str = "parquet") -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """Read one shop table under its declared schema (no inference)."""
-    return spark.read.schema(S.SCHEMAS[name]).format(fmt).load(table_path(folder, name, fmt))
+    """Read one shop table under its declared types, its columns matched by name.
+
+    A column that the files lack is an error, not a column of NULLs.
+    """
+    path, schema = table_path(folder, name, fmt), S.SCHEMAS[name]
+    headers = S.match_headers(spark.read.format(fmt).load(path).columns, schema)
+    in_files = T.StructType([T.StructField(headers[f.name] or f.name, f.dataType) for f in schema.fields])
+    return spark.read.schema(in_files).format(fmt).load(path).toDF(*schema.names)
 
 
 def load_tables(spark: SparkSession, folder: str, fmt: str = "parquet") -> ShopTables:

@@ -6,7 +6,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketry.plans.order_state import append_delta, compact, current_state
+from basketry.plans.order_state import COMPACT_AFTER, append_delta, compact, current_state
 from basketry.sources import schemas as S
 from basketry.streaming.runner import read_landing, run_batches
 
@@ -18,8 +18,8 @@ def ingest_orders(spark: SparkSession, landing: str, state_root: str, checkpoint
     """Merge every order file that has landed into the state table; return the state.
 
     Each micro-batch is appended to the state table as one delta (the cost of
-    the batch, not of the table), and the pending deltas are compacted into
-    a new base at the end. A replayed batch rewrites its own delta, and a row
+    the batch, not of the table). Pending deltas are compacted into a new base
+    only once there are ``COMPACT_AFTER`` of them. A replayed batch rewrites its own delta, and a row
     older than the stored state never wins, so stops, restarts and late
     files are all safe.
     """
@@ -33,5 +33,5 @@ def ingest_orders(spark: SparkSession, landing: str, state_root: str, checkpoint
         append_delta(batch, state_root, f"s-{stream_key}-{batch_id:012d}")
 
     run_batches(stream, merge, checkpoint, name=None)
-    compact(spark, state_root)
+    compact(spark, state_root, COMPACT_AFTER)
     return current_state(spark, state_root).select(*STATE_COLUMNS)

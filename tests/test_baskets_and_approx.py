@@ -41,17 +41,16 @@ def _brute_counts(bmap):
 
 def test_copurchase_pairs_brute_force(spark):
     bmap = _random_baskets()
-    # A few very large baskets exercise the path that never lists their pairs.
+    # A few baskets hold most products.
     rnd = random.Random(4)
     for i in range(4):
         bmap[f"big{i}"] = rnd.sample([f"p{j:02d}" for j in range(12)], 9)
     counts = _brute_counts(bmap)
     for min_orders in (1, 2, 5):
         want = {c: n for c, n in counts.items() if len(c) == 2 and n >= min_orders}
-        for large in (3, 64):
-            got = {(r[0], r[1]): r[2]
-                   for r in baskets.copurchase_pairs(_lines(spark, bmap), min_orders, large).collect()}
-            assert got == want, (min_orders, large)
+        got = {(r[0], r[1]): r[2]
+               for r in baskets.copurchase_pairs(_lines(spark, bmap), min_orders).collect()}
+        assert got == want, min_orders
 
 
 def test_frequent_itemsets_brute_force(spark):
