@@ -1,9 +1,6 @@
 """Profiles of the input tables: sizes, schemas, entity counts, keys and NULLs.
 
-Each table is scanned once per report; counts that need a second
-aggregation (distinct rows, repeated keys) are attached as scalar subqueries,
-which Spark runs as their own jobs and plugs in as literals, never as a
-cross join.
+Each table is scanned once per report.
 """
 
 from __future__ import annotations
@@ -16,7 +13,7 @@ from pyspark.sql import types as T
 
 from basketry.functions.coerce import clean_column_name
 from basketry.sources import schemas as S
-from basketry.sources.tables import ShopTables, load_tables
+from basketry.sources.tables import ShopTables, load_tables, required_columns, table_path
 
 BLANK_CHARS = " \t\n\r"
 
@@ -36,13 +33,15 @@ def dataset_profile(tables: ShopTables) -> DataFrame:
     return _union(frames)
 
 
-def dataset_schema(spark: SparkSession, tables: ShopTables) -> DataFrame:
+def dataset_schema(spark: SparkSession, tables: ShopTables, required: dict[str, set[str]] | None = None) -> DataFrame:
     """One row per column of each table: position, cleaned name, type, nullability.
 
     Built from the tables' schemas (metadata the reader already holds), so no
-    data is scanned.
+    data is scanned. ``required`` names columns of each table that are never NULL.
     """
-    rows = [(name, i + 1, clean_column_name(f.name), f.dataType.simpleString(), f.nullable)
+    never = required or {}
+    rows = [(name, i + 1, clean_column_name(f.name), f.dataType.simpleString(),
+             f.nullable and f.name not in never.get(name, ()))
             for name, df in tables.by_name().items() for i, f in enumerate(df.schema.fields)]
     schema = T.StructType([
         T.StructField("dataset", T.StringType()), T.StructField("position", T.IntegerType()),
@@ -82,17 +81,24 @@ def entity_totals_strict(tables: ShopTables) -> DataFrame:
 
 
 def duplicate_keys(name: str, df: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-    """Key health of one table: NULL keys, distinct and repeated keys, replayed rows."""
+    """Key health of one table: NULL keys, distinct and repeated keys, replayed rows.
+
+    The table is scanned once: equal rows are counted first, then the counts per key.
+    """
     any_null = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
-    keyed = (df.where(~any_null).groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-             .agg(F.count(F.lit(1)).alias("_distinct"), F.count_if(F.col("_n") > 1).alias("_repeated")))
-    distinct_rows = df.distinct().agg(F.count(F.lit(1)))
-    return (df.agg(F.count(F.lit(1)).alias("rows"), F.count_if(any_null).alias("null_keys"))
-            .select(F.lit(name).alias("dataset"), F.lit(", ".join(keys)).alias("key_columns"), "rows",
-                    "null_keys",
-                    keyed.select("_distinct").scalar().alias("distinct_keys"),
-                    keyed.select("_repeated").scalar().alias("repeated_keys"),
-                    (F.col("rows") - distinct_rows.scalar()).alias("duplicate_rows")))
+    per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    per_key = per_row.groupBy(*keys).agg(F.sum("_copies").alias("_rows"), F.count(F.lit(1)).alias("_distinct"))
+
+    def total(c: Column) -> Column:
+        return F.coalesce(F.sum(c), F.lit(0))
+
+    return per_key.agg(
+        total(F.col("_rows")).alias("rows"), total(F.when(any_null, F.col("_rows"))).alias("null_keys"),
+        F.count_if(~any_null).alias("distinct_keys"),
+        F.count_if(~any_null & (F.col("_rows") > 1)).alias("repeated_keys"),
+        total(F.col("_rows") - F.col("_distinct")).alias("duplicate_rows"),
+    ).select(F.lit(name).alias("dataset"), F.lit(", ".join(keys)).alias("key_columns"), "rows", "null_keys",
+             "distinct_keys", "repeated_keys", "duplicate_rows")
 
 
 def duplicate_key_report(tables: ShopTables) -> DataFrame:
@@ -127,14 +133,19 @@ def null_profile(tables: ShopTables) -> DataFrame:
 
 # --- jobs over an extract folder -------------------------------------------
 
+def _as_delivered(spark: SparkSession, folder: str) -> ShopTables:
+    """The tables with the columns their files have, not the declared ones."""
+    return ShopTables(*(spark.read.parquet(table_path(folder, n)) for n in S.TABLE_NAMES))
+
+
 def dataset_profile_report(spark: SparkSession, folder: str) -> DataFrame:
-    return dataset_profile(load_tables(spark, folder))
+    return dataset_profile(_as_delivered(spark, folder))
 
 
 def dataset_schema_report(spark: SparkSession, folder: str) -> DataFrame:
-    """The schemas as the files declare them (read without a declared schema)."""
-    files = ShopTables(*(spark.read.parquet(f"{folder}/{n}.parquet") for n in S.TABLE_NAMES))
-    return dataset_schema(spark, files)
+    """The schemas as the files declare them."""
+    required = {n: required_columns(spark, table_path(folder, n)) for n in S.TABLE_NAMES}
+    return dataset_schema(spark, _as_delivered(spark, folder), required)
 
 
 def entity_totals_report(spark: SparkSession, folder: str) -> DataFrame:

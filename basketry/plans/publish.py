@@ -50,12 +50,13 @@ def full_report_run(spark: SparkSession, tables: ShopTables, out_root: str) -> D
     staging = job_folder(spark, "report_staging")
     staged = {}
     for name, df in standard_reports(tables).items():
-        csv.write_report(df, f"{staging}/{name}")
+        # Files are not read back in the order they were written, so rows carry their place.
+        df.withColumn("_place", F.monotonically_increasing_id()).write.parquet(f"{staging}/{name}")
         staged[name] = df.schema
     counts = []
     for name, schema in staged.items():
         path = f"{out_root}/{name}"
-        csv.write_report(csv.read_report(spark, f"{staging}/{name}", schema), path)
+        csv.write_report(spark.read.parquet(f"{staging}/{name}").orderBy("_place").drop("_place"), path)
         counts.append(csv.read_report(spark, path, schema)
                       .agg(F.count(F.lit(1)).alias("rows"))
                       .select(F.lit(name).alias("report"), "rows"))

@@ -51,6 +51,26 @@ def read_table(spark: SparkSession, folder: str, name: str, fmt: str = "parquet"
     return spark.read.schema(in_files).format(fmt).load(path).toDF(*schema.names)
 
 
+def required_columns(spark: SparkSession, path: str) -> set[str]:
+    """Columns that a Parquet table declares as never NULL.
+
+    Spark's reader reports every column as nullable, so the footer of the
+    first file is asked.
+    """
+    files = spark.read.parquet(path).inputFiles()
+    if not files:
+        return set()
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    file = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(min(files)))
+    reader = jvm.org.apache.parquet.hadoop.ParquetFileReader.open(
+        jvm.org.apache.parquet.hadoop.util.HadoopInputFile.fromPath(file, conf))
+    try:
+        fields = reader.getFileMetaData().getSchema().getFields()
+        return {f.getName() for f in fields if f.getRepetition().toString() == "REQUIRED"}
+    finally:
+        reader.close()
+
+
 def load_tables(spark: SparkSession, folder: str, fmt: str = "parquet") -> ShopTables:
     """Read the five tables of one extract folder (``<folder>/<name>.parquet``)."""
     return ShopTables(*(read_table(spark, folder, name, fmt) for name in S.TABLE_NAMES))

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
+from basketry.plans import profile
 from basketry.plans.products import product_performance
 from basketry.plans.reviews import sample_reviews_by_score
 from basketry.sources import schemas as S
@@ -49,3 +52,21 @@ def test_review_sample_ignores_partitions(spark):
                                     "review_id string, order_id string, score string")
     draws = [{r.review_id for r in sample_reviews_by_score(reviews.repartition(n), k=7).collect()} for n in (1, 5)]
     assert draws[0] == draws[1] and len(draws[0]) == 35
+
+
+def test_profile_and_schema_follow_the_files(spark, scratch):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+    fields = [pa.field("\ufeffkey ", pa.int32(), nullable=False), pa.field("extra", pa.string())]
+    for name in S.TABLE_NAMES:
+        pq.write_table(pa.table([[1, 1], ["a", None]], schema=pa.schema(fields)), os.path.join(scratch, f"{name}.parquet"))
+    assert {tuple(r)[1:] for r in profile.dataset_profile_report(spark, scratch).collect()} == {(2, 2, "key, extra")}
+    assert {tuple(r)[1:] for r in profile.dataset_schema_report(spark, scratch).collect()} == {
+        (1, "key", "int", False), (2, "extra", "string", True)}
+
+
+def test_key_health_by_hand(spark):
+    rows = [("a", 1), ("a", 1), ("a", 2), ("b", None), (None, 1), (None, 1)]
+    df = spark.createDataFrame(rows, "k string, v int")
+    assert tuple(profile.duplicate_keys("t", df, ("k",)).first()) == ("t", "k", 6, 2, 2, 1, 2)
+    assert tuple(profile.duplicate_keys("t", df.limit(0), ("k",)).first()) == ("t", "k", 0, 0, 0, 0, 0)

@@ -6,11 +6,11 @@ import os
 
 from pyspark.sql import functions as F
 
-from basketry.plans import order_state, publish, sellers
+from basketry.plans import order_state, orders, publish, sellers
 from basketry.sources import csv
 from basketry.sources import schemas as S
-from basketry.sources.tables import load_csv_tables
-from tests.conftest import same_bag
+from basketry.sources.tables import load_csv_tables, load_tables
+from tests.conftest import extract, same_bag
 from tests.fixtures import make_tables, ts
 
 
@@ -76,6 +76,24 @@ def test_full_report_run_publishes_nine_reports(spark, scratch):
     assert sorted(os.listdir(scratch)) == sorted(got)
 
 
+def test_published_reports_keep_their_order_over_several_files(spark, scratch):
+    shop = load_tables(spark, extract("sf0.001"))
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, "false")
+    try:
+        publish.full_report_run(spark, shop, scratch)
+    finally:
+        spark.conf.unset(setting)
+    folder = os.path.join(scratch, "orders_by_month")
+    parts = sorted(f for f in os.listdir(folder) if f.startswith("part-"))
+    assert len(parts) > 1
+    published = []
+    for part in parts:
+        with open(os.path.join(folder, part)) as lines:
+            published += [tuple(map(int, line.split(",")[:2])) for line in list(lines)[1:]]
+    assert published == [tuple(r)[:2] for r in orders.orders_by_month(shop.orders).collect()]
+
+
 def test_order_state_upsert_is_idempotent_and_order_free(spark, scratch):
     shop = make_tables(spark)
     feed = shop.orders
