@@ -4,8 +4,8 @@ Every text is scanned for assigned passwords and keys, cloud access keys and
 long hexadecimal strings (the base spans). Then its encoded parts are unwrapped:
 URL escapes and Unicode escapes in place, base64 strings with whatever they
 hold, compressed or not. Each unwrapped layer goes on a worklist and is
-scanned and unwrapped in turn, until nothing new appears; a layer seen before is
-not taken up again, so texts that decode to themselves end. What is found in a
+scanned and unwrapped in turn, until nothing new appears; a layer seen before at
+the same place is not taken up again, so texts that decode to themselves end. What is found in a
 layer is reported at the place in the original text that it came from.
 
 Defined results for odd rows: a null or empty text has no spans. Repeated rows
@@ -117,12 +117,12 @@ def find_secrets(text: str) -> tuple[list[Span], list[Span]]:
         return base, []
     hidden: set[Span] = set()
     places = list(range(len(text) + 1))
-    work, seen = [(text, places[:-1], places[1:])], {text}
+    work, seen = [(text, places[:-1], places[1:])], set()
     while work:
         for layer, starts, ends in _layers(*work.pop()):
             hidden.update((starts[a], ends[b - 1], kind) for a, b, kind in scan(layer))
-            if layer not in seen:
-                seen.add(layer)
+            if (place := (layer, tuple(starts), tuple(ends))) not in seen:
+                seen.add(place)
                 work.append((layer, starts, ends))
     return base, sorted(hidden.difference(base))
 

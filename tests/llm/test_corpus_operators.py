@@ -117,6 +117,13 @@ def test_secrets_in_layers():
     assert secrets.find_secrets("a plain text") == ([], []) and secrets.redacted("") == ""
 
 
+def test_secrets_in_equal_layers():
+    # A made-up credential, encoded twice and written at two places.
+    hidden = base64.b64encode(base64.b64encode(b"password: hunter2222")).decode()
+    n = len(hidden)
+    assert secrets.find_secrets(f"{hidden} and {hidden}")[1] == [(0, n, 0), (n + 5, 2 * n + 5, 0)]
+
+
 def test_personal_data(spark):
     # Made-up addresses and numbers.
     texts = [None, "", "é mail a.b@c.example.org now", "ip 10.0.0.1 not 999.1.1.1", "card 4111 1111 1111 1111, 4111 1111 1111 1112",
