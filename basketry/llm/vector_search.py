@@ -14,9 +14,10 @@ than two blocks and nothing is broadcast but the pivots.
 
 Defined results for odd rows: vectors that are null, empty or hold null or
 non-finite components take no part; neither do rows without id. Vectors of
-different lengths are compared as if the shorter one ended in zeros. Rows that
-repeat an id are candidates of their own, but no query finds a row with its own
-id. Ties go to the smaller id. An empty table gives an empty result, and other
+different lengths are compared as if the shorter one ended in zeros. An id has one
+result and is found once by each query, however many rows it has; if their vectors
+differ, the pair of vectors that scores best counts. No query finds its own id.
+Ties go to the smaller id. An empty table gives an empty result, and other
 columns are ignored.
 """
 
@@ -55,7 +56,7 @@ def _matrix(column: pa.ChunkedArray, width: int) -> np.ndarray:
 
 def best_in_block(queries: np.ndarray, query_ids: np.ndarray, candidates: np.ndarray, candidate_ids: np.ndarray,
                   pivots: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Query rows, candidate rows and scores of each query's ``k`` best candidates."""
+    """Query rows, candidate rows and scores of each query's ``k`` best candidates with different ids."""
     def table(x: np.ndarray) -> np.ndarray:
         squares = (x * x).sum(1)[:, None] + (pivots * pivots).sum(1) - 2 * x @ pivots.T
         return np.sqrt(np.maximum(squares, 0))
@@ -75,7 +76,9 @@ def best_in_block(queries: np.ndarray, query_ids: np.ndarray, candidates: np.nda
             new = order[start:start + STEP]
             new = new[bound[new] > -np.inf]
             rows, scores = np.append(rows, new), np.append(scores, candidates[new] @ vector)
-            best = np.lexsort((candidate_ids[rows], -scores))[:k]
+            best = np.lexsort((candidate_ids[rows], -scores))
+            # The best row of each id.
+            best = best[np.sort(np.unique(candidate_ids[rows[best]], return_index=True)[1])[:k]]
             rows, scores = rows[best], scores[best]
         found.append((np.full(len(rows), q), rows, scores))
     return tuple(np.concatenate(x) for x in zip(*found))
@@ -86,6 +89,7 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
 
     Both tables have columns ``id`` and ``v`` (arrays of whole numbers).
     """
+    queries, candidates = queries.select("id", "v").distinct(), candidates.select("id", "v").distinct()
     n_queries, n, width, reach = (
         queries.agg(F.count(F.lit(1))).crossJoin(candidates.agg(
             F.count(F.lit(1)), F.max(F.size("v")), F.max(F.array_max(F.transform("v", F.abs)))))).first()
@@ -106,7 +110,9 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
             pivots[i, :len(row)] = row
         query_ids, ids = left["id"].to_numpy(), right["id"].to_numpy()
         q, c, score = best_in_block(_matrix(left["v"], size), query_ids, _matrix(right["v"], size), ids, pivots, k)
-        return pa.table({"query_id": query_ids[q], "vec_id": ids[c], "score": score.astype(np.int64)})
+        found = pa.table({"query_id": query_ids[q], "vec_id": ids[c], "score": score.astype(np.int64)})
+        # All rows of an id are in one block, so a pair of ids meets here only.
+        return found.group_by(["query_id", "vec_id"]).aggregate([("score", "max")]).rename_columns(found.column_names)
 
     def dealt(rows: DataFrame, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
         """Rows in blocks of their own, once for every block of the other side."""

@@ -153,6 +153,13 @@ def test_vector_search(spark):
         assert [got[q, k + 1] for k in range(7)] == [(i, -s) for s, i in best]
 
 
+def test_vector_search_with_repeated_ids(spark):
+    rows = [(i, [i, 1]) for i in range(1, 9)] * 2 + [(0, [1, 0])] * 3 + [(0, [-2, 0]), (5, [50, 0]), (5, [49, 0])]
+    vectors = spark.createDataFrame(rows, "id long, v array<long>")
+    got = vector_search.top_k(vectors.where("id = 0"), vectors, 4).orderBy("rank").collect()
+    assert [(r.rank, r.vec_id, r.score) for r in got] == [(1, 5, 50), (2, 8, 8), (3, 7, 7), (4, 6, 6)]
+
+
 def test_tokens_match_the_tokenizers_library(spark, odd_texts):
     tokenizers = pytest.importorskip("tokenizers")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
