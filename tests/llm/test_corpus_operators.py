@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 import base64
+import bz2
 import gzip
+import json
 import os
 import random
 import re
+import textwrap
+import zlib
 from collections import defaultdict
 from urllib.parse import quote
 
@@ -124,6 +128,26 @@ def test_secrets_in_equal_layers():
     assert secrets.find_secrets(f"{hidden} and {hidden}")[1] == [(0, n, 0), (n + 5, 2 * n + 5, 0)]
 
 
+def test_secrets_in_wrapped_and_escaped_bytes():
+    # Made-up credentials and filling.
+    rnd = random.Random(2)
+    filling = " ".join(f"{rnd.random()}," for _ in range(40))
+    text = f"{filling} password: hunter2222 {filling}".encode()
+    for data in (text, gzip.compress(text), zlib.compress(text), bz2.compress(text)):
+        for width in (64, 76, 50):
+            wrapped = "\n".join(textwrap.wrap(base64.b64encode(data).decode().rstrip("="), width))
+            base, more = secrets.find_secrets(f"see\n{wrapped}\n\nthen")
+            assert not base and more and "hunter" not in secrets.redacted(wrapped)
+            assert data == text or more == [(4, 4 + len(wrapped), 0)]
+    # A secret that goes over a line break is reported at both lines.
+    lines = textwrap.wrap(base64.b64encode(b"z" * 40 + b" password: hunter2222").decode(), 64)
+    assert secrets.find_secrets("\n".join(lines))[1] == [(0, 65 + len(lines[1]), 0)]
+    for data in (gzip.compress(text), zlib.compress(text), bz2.compress(text)):
+        escaped = "".join(f"\\u{b:04x}" for b in data)
+        for hidden in (quote(data, safe=""), escaped, repr(data)[2:-1], json.dumps(data.decode("latin-1"))[1:-1]):
+            assert secrets.find_secrets(f"é {hidden}\"")[1] == [(2, 2 + len(hidden), 0)]
+
+
 def test_personal_data(spark):
     # Made-up addresses and numbers.
     texts = [None, "", "é mail a.b@c.example.org now", "ip 10.0.0.1 not 999.1.1.1", "card 4111 1111 1111 1111, 4111 1111 1111 1112",
