@@ -148,6 +148,16 @@ def test_secrets_in_wrapped_and_escaped_bytes():
             assert secrets.find_secrets(f"é {hidden}\"")[1] == [(2, 2 + len(hidden), 0)]
 
 
+def test_secrets_deep_in_compressed_data():
+    # Made-up credentials behind more than 64 MB of filling, and in a later member.
+    filling = "é, lorem " * 7_500_000
+    late = gzip.compress(f"{filling}password: hunter2222".encode(), 1)
+    members = gzip.compress(b"nothing here, ") + bz2.compress(b"nor here, ") + gzip.compress(b"password: hunter2222")
+    for data in (late, members):
+        hidden = base64.b64encode(data).decode().rstrip("=")
+        assert secrets.find_secrets(hidden)[1] == [(0, len(hidden), 0)]
+
+
 def test_personal_data(spark):
     # Made-up addresses and numbers.
     texts = [None, "", "é mail a.b@c.example.org now", "ip 10.0.0.1 not 999.1.1.1", "card 4111 1111 1111 1111, 4111 1111 1111 1112",
