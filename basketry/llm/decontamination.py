@@ -8,8 +8,9 @@ themselves, not only of their hashes. Documents are read once and never
 shuffled; only the hits are.
 
 A benchmark is small next to a corpus. Its windows are counted before they are
-collected, and a benchmark above ``MAX_WINDOWS`` is refused: call the operator
-for parts of it.
+collected, and if there are more than ``MAX_WINDOWS``, they are looked for in parts
+of about that size at most. The documents are then kept as a checkpoint that each
+part reads, and the hits of all parts are put together.
 
 Defined results for odd rows: a null or empty text, or one without words, has no
 words and no hits. A benchmark item of fewer than ten words is one window; one
@@ -89,12 +90,24 @@ def _hits(windows: DataFrame) -> Column:
     return F.expr(found)
 
 
-def _checked(benchmark: DataFrame, window: int) -> DataFrame:
+def _window_parts(benchmark: DataFrame, window: int) -> tuple[DataFrame, list[DataFrame]]:
+    """All windows of ``benchmark``, and the parts to look for one by one. Equal windows are in one part."""
     ensure_checkpoint_dir(benchmark.sparkSession)
     windows = benchmark_windows(benchmark, window).checkpoint()
-    if windows.count() > MAX_WINDOWS:
-        raise ValueError(f"the benchmark has more than {MAX_WINDOWS} windows; look for parts of it one by one")
-    return windows
+    n = -(-windows.count() // MAX_WINDOWS)
+    if n <= 1:
+        return windows, [windows]
+    return windows, [windows.where(F.pmod(F.xxhash64("words"), F.lit(n)) == i) for i in range(n)]
+
+
+def _hits_of_parts(rows: DataFrame, parts: list[DataFrame]) -> DataFrame:
+    """``row`` and ``hits`` of those ``rows`` (``row``, ``words``) that hold windows of any part."""
+    found = None
+    for part in parts:
+        # A checkpoint for each part, so that no plan holds the windows of two.
+        hits = rows.select("row", _hits(part).alias("hits")).checkpoint().where(F.size("hits") > 0)
+        found = hits if found is None else found.unionAll(hits)
+    return found.groupBy("row").agg(F.flatten(F.collect_list("hits")).alias("hits"))
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -103,16 +116,21 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -
     ``n_hit`` counts the words inside any benchmark window, and ``items`` lists
     the ids (as strings, sorted) of the items whose windows occur.
     """
-    windows = _checked(benchmark, window)
-    scanned = (docs.select("doc_id", normalised_words(F.col("text")).alias("words"))
-               .select(F.monotonically_increasing_id().alias("row"), "doc_id",
-                       F.size("words").cast("long").alias("n_words"), _hits(windows).alias("hits"))
-               .checkpoint())
+    windows, parts = _window_parts(benchmark, window)
+    texts = docs.select("doc_id", normalised_words(F.col("text")).alias("words"))
+    row, n_words = F.monotonically_increasing_id().alias("row"), F.size("words").cast("long").alias("n_words")
+    named = windows.select("item_id", "words")
+    if len(parts) == 1:
+        scanned = texts.select(row, "doc_id", n_words, _hits(windows).alias("hits")).checkpoint()
+        named = F.broadcast(named)
+    else:
+        kept = texts.select(row, "doc_id", "words").checkpoint()
+        scanned = kept.select("row", "doc_id", n_words).join(_hits_of_parts(kept, parts), "row", "left").checkpoint()
     hit = scanned.where(F.size("hits") > 0)
     covered = F.array_distinct(F.flatten(F.transform(
         "hits", lambda h: F.sequence(h["at"], h["at"] + h["length"] - 1))))
     items = (hit.select("row", F.explode(F.array_distinct(F.transform("hits", lambda h: h["words"]))).alias("words"))
-             .join(F.broadcast(windows.select("item_id", "words")), "words")
+             .join(named, "words")
              .groupBy("row").agg(F.array_sort(F.collect_set("item_id")).alias("items")))
     return (scanned.join(items, "row", "left")
             .select("doc_id", "n_words", F.when(F.size("hits") > 0, F.size(covered)).otherwise(0).cast("long").alias("n_hit"),
@@ -121,8 +139,13 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -
 
 def without_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     """``docs`` without the documents that hold any benchmark window."""
-    found = _hits(_checked(benchmark, window))
+    windows, parts = _window_parts(benchmark, window)
     columns = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc")
+    if len(parts) > 1:
+        kept = docs.select(F.monotonically_increasing_id().alias("row"), columns).checkpoint()
+        found = _hits_of_parts(kept.select("row", normalised_words(F.col("doc.text")).alias("words")), parts)
+        return kept.join(found, "row", "left_anti").select("doc.*")
+    found = _hits(windows)
     # A filter would be pushed below the splitting into words and split the
     # text anew at every position; a generator of one row or none stays here.
     keep = F.explode(F.when(F.size(found) == 0, F.array(F.lit(True))).otherwise(F.array().cast("array<boolean>")))

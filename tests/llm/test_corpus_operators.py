@@ -109,6 +109,21 @@ def test_contamination(spark):
     assert clean.columns == docs.columns and {r.doc_id for r in clean.collect()} == {0, 1, 3}
 
 
+def test_benchmark_in_parts(spark, monkeypatch):
+    rnd = random.Random(8)
+    items = [prose(rnd, 14) for _ in range(6)] + ["tiny item"]
+    docs = documents(spark, [None, "", "nothing here", "tiny item", *[f"so {a} and {b}" for a, b in zip(items, items[1:])]])
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+
+    def results():
+        return (sorted(map(str, decontamination.contamination(docs, bench).collect())),
+                sorted(map(str, decontamination.without_contaminated(docs, bench).collect())))
+
+    whole = results()
+    monkeypatch.setattr(decontamination, "MAX_WINDOWS", 12)
+    assert results() == whole and len(whole[0]) == 10 and len(whole[1]) == 3
+
+
 def test_secrets_in_layers():
     # Made-up credentials.
     plain = 'token = "abcdef123456"'
