@@ -32,3 +32,15 @@ def latest_orders(orders: DataFrame, columns: Sequence[str] | None = None, key:
               .groupBy(key)
               .agg(F.max(F.struct(*[F.col(c) for c in ordered])).alias("_latest")))
     return picked.select(key, *[F.col(f"_latest.{c}").alias(c) for c in wanted])
+
+
+def first_match(rows: DataFrame, key: str) -> DataFrame:
+    """One row per non-NULL ``key``: the first in ascending order of all columns.
+
+    Columns count from left to right and NULLs come last, so a lookup table
+    with repeated keys always answers with the same row. Like :func:`latest_orders` it
+    is one aggregate that needs no sorting window.
+    """
+    order = [part for c in rows.columns for part in (F.col(c).isNull().alias(f"_no_{c}"), F.col(c))]
+    picked = rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.min(F.struct(*order)).alias("_first"))
+    return picked.select(*[F.col(f"_first.{c}").alias(c) for c in rows.columns])

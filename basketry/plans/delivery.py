@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.functions.calendar import days_between, minutes_between, seconds_between
+from basketry.functions.calendar import days_between, seconds_between
 from basketry.functions.money import rounded_mean
 from basketry.operators.latest import latest_orders
 from basketry.plans.common import SQL_LATEST_ORDERS, sql_rounded_mean, sql_valid_score, valid_reviews
 from basketry.sources.tables import load_tables, read_table
 
+# In microseconds.
+MINUTE = 60_000_000
+
 
 def _delay_status(delay):
     return (F.when(delay.isNull(), F.lit("unknown"))
@@ -109,13 +112,16 @@ def late_rate_by_month(orders: DataFrame) -> DataFrame:
 
 
 def approval_lag_stats(orders: DataFrame) -> DataFrame:
-    """Minutes from purchase to payment approval, by purchase month."""
+    """Minutes from purchase to payment approval, by purchase month.
+
+    Lags are exact to the microsecond; only the maximum is given in whole minutes.
+    """
     lagged = (latest_orders(orders, ["purchased_at", "approved_at"])
               .where(F.col("purchased_at").isNotNull() & F.col("approved_at").isNotNull())
-              .withColumn("_lag", minutes_between("approved_at", "purchased_at")))
+              .withColumn("_lag", F.timestamp_diff("MICROSECOND", F.col("purchased_at"), F.col("approved_at"))))
     return (lagged.groupBy(F.year("purchased_at").alias("year"), F.month("purchased_at").alias("month"))
-            .agg(F.count(F.lit(1)).alias("orders"), F.avg("_lag").alias("avg_lag_minutes"),
-                 F.max("_lag").cast("long").alias("max_lag_minutes"),
+            .agg(F.count(F.lit(1)).alias("orders"), (F.avg("_lag") / MINUTE).alias("avg_lag_minutes"),
+                 (F.max("_lag") / MINUTE).cast("long").alias("max_lag_minutes"),
                  F.count_if(F.col("_lag") < 0).alias("negative_lags")))
 
 
@@ -221,12 +227,12 @@ WHERE purchased_at IS NOT NULL AND delivered_at IS NOT NULL AND estimated_at IS
 GROUP BY 1, 2 ORDER BY 1, 2
 """
 
-_LAG_SQL = "CAST(TRUNC((epoch_us(approved_at) - epoch_us(purchased_at)) / 60000000.0) AS BIGINT)"
+_LAG_SQL = "(epoch_us(approved_at) - epoch_us(purchased_at)) / 60000000.0"
 
 APPROVAL_LAG_STATS_SQL = f"""
 WITH {SQL_LATEST_ORDERS}
 SELECT CAST(year(purchased_at) AS INTEGER) AS year, CAST(month(purchased_at) AS INTEGER) AS month,
-       COUNT(*) AS orders, AVG({_LAG_SQL}) AS avg_lag_minutes, MAX({_LAG_SQL}) AS max_lag_minutes,
+       COUNT(*) AS orders, AVG({_LAG_SQL}) AS avg_lag_minutes, CAST(TRUNC(MAX({_LAG_SQL})) AS BIGINT) AS max_lag_minutes,
        COUNT(*) FILTER (WHERE {_LAG_SQL} < 0) AS negative_lags
 FROM latest_orders WHERE purchased_at IS NOT NULL AND approved_at IS NOT NULL
 GROUP BY 1, 2 ORDER BY 1, 2

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basketry.functions.calendar import minutes_between
-from basketry.functions.labels import status_key
+from basketry.functions.labels import country_code_key, status_key
 from basketry.operators.latest import latest_orders
 from basketry.plans.common import SQL_LATEST_ORDERS
 from basketry.sources.tables import load_tables, read_table
@@ -97,6 +97,24 @@ def order_status_funnel(orders: DataFrame) -> DataFrame:
             .withColumn("delivered_rate", F.col("delivered") / F.col("orders")))
 
 
+def country_mix_by_month(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Share of each purchase month's orders that comes from each customer country code.
+
+    An order whose customer rows name several codes counts under each, but once in the month's
+    total: only its first code adds to that. Totals are then sums over the few rows of a month.
+    """
+    codes = (customers.where(F.col("customer_trx_id").isNotNull())
+             .select("customer_trx_id", country_code_key().alias("country_code")).distinct()
+             .withColumn("_place", F.row_number().over(Window.partitionBy("customer_trx_id").orderBy("country_code"))))
+    bought = latest_orders(orders, ["customer_trx_id", "purchased_at"]).where(F.col("purchased_at").isNotNull())
+    months = (bought.join(codes, "customer_trx_id")
+              .groupBy(F.year("purchased_at").alias("year"), F.month("purchased_at").alias("month"), "country_code")
+              .agg(F.count(F.lit(1)).alias("orders"), F.count_if(F.col("_place") == 1).alias("_first")))
+    return (months.withColumn("month_orders", F.sum("_first").over(Window.partitionBy("year", "month")))
+            .select("year", "month", "country_code", "orders", "month_orders",
+                    (F.col("orders") / F.col("month_orders")).alias("share")))
+
+
 # --- jobs over an extract folder -------------------------------------------
 
 def orders_by_country_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -129,6 +147,11 @@ def lifecycle_anomalies_report(spark: SparkSession, folder: str) -> DataFrame:
     return lifecycle_anomalies(read_table(spark, folder, "shop_orders"))
 
 
+def customer_country_mix_by_month_report(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_tables(spark, folder)
+    return country_mix_by_month(t.orders, t.customers)
+
+
 # --- statements of the same results for DuckDB -----------------------------
 
 ORDERS_BY_COUNTRY_SQL = """
@@ -183,3 +206,13 @@ SELECT CAST(year(purchased_at) AS INTEGER) AS year, CAST(month(purchased_at) AS
        COUNT(delivered_at) AS delivered, COUNT(delivered_at) / COUNT(*) AS delivered_rate
 FROM latest_orders WHERE purchased_at IS NOT NULL GROUP BY 1, 2
 """
+
+CUSTOMER_COUNTRY_MIX_BY_MONTH_SQL = f"""
+WITH {SQL_LATEST_ORDERS},
+m AS (SELECT DISTINCT CAST(year(o.purchased_at) AS INTEGER) AS year, CAST(month(o.purchased_at) AS INTEGER) AS month,
+             o.order_id, upper(trim(c.country_code)) AS country_code
+      FROM latest_orders o JOIN customer_list c ON o.customer_trx_id = c.customer_trx_id WHERE o.purchased_at IS NOT NULL),
+t AS (SELECT year, month, COUNT(DISTINCT order_id) AS month_orders FROM m GROUP BY 1, 2)
+SELECT m.year, m.month, country_code, COUNT(*) AS orders, month_orders, COUNT(*) / month_orders AS share
+FROM m JOIN t ON m.year = t.year AND m.month = t.month GROUP BY 1, 2, 3, month_orders
+"""

@@ -133,19 +133,19 @@ def null_profile(tables: ShopTables) -> DataFrame:
 
 # --- jobs over an extract folder -------------------------------------------
 
-def _as_delivered(spark: SparkSession, folder: str) -> ShopTables:
+def tables_as_delivered(spark: SparkSession, folder: str) -> ShopTables:
     """The tables with the columns their files have, not the declared ones."""
     return ShopTables(*(spark.read.parquet(table_path(folder, n)) for n in S.TABLE_NAMES))
 
 
 def dataset_profile_report(spark: SparkSession, folder: str) -> DataFrame:
-    return dataset_profile(_as_delivered(spark, folder))
+    return dataset_profile(tables_as_delivered(spark, folder))
 
 
 def dataset_schema_report(spark: SparkSession, folder: str) -> DataFrame:
     """The schemas as the files declare them."""
     required = {n: required_columns(spark, table_path(folder, n)) for n in S.TABLE_NAMES}
-    return dataset_schema(spark, _as_delivered(spark, folder), required)
+    return dataset_schema(spark, tables_as_delivered(spark, folder), required)
 
 
 def entity_totals_report(spark: SparkSession, folder: str) -> DataFrame:

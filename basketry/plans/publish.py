@@ -21,11 +21,14 @@ from basketry.sources.tables import ShopTables, load_tables
 from basketry.sources.workspace import job_folder
 
 
-def standard_reports(tables: ShopTables, year: int = 2024) -> dict[str, DataFrame]:
-    """The project's standard reports, by name, as lazy DataFrames."""
+def standard_reports(tables: ShopTables, delivered: ShopTables | None = None, year: int = 2024) -> dict[str, DataFrame]:
+    """The project's standard reports, by name, as lazy DataFrames.
+
+    The profile describes ``delivered``, the tables with all columns of their files, where given.
+    """
     t = tables
     return {
-        "dataset_profile": profile.dataset_profile(t),
+        "dataset_profile": profile.dataset_profile(delivered or t),
         "entity_totals": profile.entity_totals(t),
         "orders_by_country": order_reports.orders_by_country(t.orders, t.customers),
         "orders_by_month": order_reports.orders_by_month(t.orders),
@@ -37,7 +40,8 @@ def standard_reports(tables: ShopTables, year: int = 2024) -> dict[str, DataFram
     }
 
 
-def full_report_run(spark: SparkSession, tables: ShopTables, out_root: str) -> DataFrame:
+def full_report_run(spark: SparkSession, tables: ShopTables, out_root: str,
+                    delivered: ShopTables | None = None) -> DataFrame:
     """Compute every standard report and publish each as a CSV folder under ``out_root``.
 
     All reports are first computed into a staging folder under the session's
@@ -49,7 +53,7 @@ def full_report_run(spark: SparkSession, tables: ShopTables, out_root: str) -> D
     """
     staging = job_folder(spark, "report_staging")
     staged = {}
-    for name, df in standard_reports(tables).items():
+    for name, df in standard_reports(tables, delivered).items():
         # Files are not read back in the order they were written, so rows carry their place.
         df.withColumn("_place", F.monotonically_increasing_id()).write.parquet(f"{staging}/{name}")
         staged[name] = df.schema
@@ -108,16 +112,17 @@ def quarantine_reviews(spark: SparkSession, raw_reviews: DataFrame, out_root: st
     return spark.read.parquet(f"{out_root}/review_quarantine")
 
 
-def export_report(spark: SparkSession, report: DataFrame, path: str) -> DataFrame:
+def export_report(spark: SparkSession, report: DataFrame, path: str, single_file: bool = False) -> DataFrame:
     """Publish ``report`` as CSV at ``path`` (replacing it) and read it back under its schema."""
-    csv.write_report(report, path)
+    csv.write_report(report, path, single_file)
     return csv.read_report(spark, path, report.schema)
 
 
 # --- jobs over an extract folder -------------------------------------------
 
 def full_report_run_report(spark: SparkSession, folder: str) -> DataFrame:
-    return full_report_run(spark, load_tables(spark, folder), job_folder(spark, "full_report_run"))
+    return full_report_run(spark, load_tables(spark, folder), job_folder(spark, "full_report_run"),
+                           profile.tables_as_delivered(spark, folder))
 
 
 def ingest_typed_tables_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -136,6 +141,13 @@ def report_export_overwrite_report(spark: SparkSession, folder: str) -> DataFram
     return export_report(spark, sellers.seller_ranking(lines), path)
 
 
+def seller_scorecard_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The scorecard of all sellers, published as one file and read back."""
+    t = load_tables(spark, folder)
+    return export_report(spark, sellers.seller_scorecard(t.orders, t.lines, t.reviews),
+                         job_folder(spark, "seller_scorecard") + "/seller_scorecard", single_file=True)
+
+
 # --- statements of the same results for DuckDB -----------------------------
 
 def _count_of(sql: str) -> str:

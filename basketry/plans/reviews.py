@@ -134,6 +134,26 @@ def review_answer_rate(reviews: DataFrame) -> DataFrame:
             .select("month", "reviews", "answered", "answer_rate", "avg_answer_hours"))
 
 
+# A letter or digit and all letters, digits and combining marks that follow it.
+WORD = r"[\p{L}\p{Nd}][\p{L}\p{Nd}\p{M}]*"
+
+
+def complaint_words(reviews: DataFrame) -> DataFrame:
+    """How often each word of the messages comes with a score of 1 or 2.
+
+    ``lift`` compares that share with the share of low scores among all counted reviews: 2 is
+    twice as often. A word counts once per review, and review rows count as often as they are sent.
+    """
+    counted = (valid_reviews(reviews).where(F.col("message").isNotNull())
+               .select("message", (F.col("valid_score") <= 2).cast("long").alias("_low")))
+    low_share = counted.agg(F.avg("_low")).scalar()
+    words = F.array_distinct(F.regexp_extract_all(F.lower("message"), F.lit(WORD), F.lit(0)))
+    return (counted.select(F.explode(words).alias("word"), "_low")
+            .groupBy("word").agg(F.count(F.lit(1)).alias("reviews"), F.sum("_low").alias("low_reviews"))
+            .withColumn("low_rate", F.col("low_reviews") / F.col("reviews"))
+            .withColumn("lift", F.when(low_share > 0, F.col("low_rate") / F.nullif(low_share, F.lit(0.0)))))
+
+
 # --- jobs over an extract folder -------------------------------------------
 
 def _reviews(spark: SparkSession, folder: str) -> DataFrame:
@@ -172,6 +192,10 @@ def sample_reviews_by_score_report(spark: SparkSession, folder: str) -> DataFram
     return sample_reviews_by_score(_reviews(spark, folder))
 
 
+def review_complaint_words_report(spark: SparkSession, folder: str) -> DataFrame:
+    return complaint_words(read_table(spark, folder, "order_reviews"))
+
+
 # --- statements of the same results for DuckDB -----------------------------
 
 _VALID = sql_valid_score("score")
@@ -234,3 +258,14 @@ SELECT CAST(date_trunc('month', c) AS DATE) AS month, COUNT(*) AS reviews, COUNT
        AVG((epoch_us(a) - epoch_us(c)) / 1000000 / 3600.0) AS avg_answer_hours
 FROM v WHERE c IS NOT NULL GROUP BY 1
 """
+
+REVIEW_COMPLAINT_WORDS_SQL = f"""
+WITH r AS (SELECT message, CAST(s <= 2 AS INTEGER) AS low
+           FROM (SELECT message, {sql_valid_score('score')} AS s FROM order_reviews)
+           WHERE s IS NOT NULL AND message IS NOT NULL),
+w AS (SELECT unnest(list_distinct(regexp_extract_all(lower(message), '[\\p{{L}}\\p{{Nd}}][\\p{{L}}\\p{{Nd}}\\p{{M}}]*'))) AS word,
+             low FROM r)
+SELECT word, COUNT(*) AS reviews, CAST(SUM(low) AS BIGINT) AS low_reviews, SUM(low) / COUNT(*) AS low_rate,
+       SUM(low) / COUNT(*) / nullif((SELECT AVG(low) FROM r), 0) AS lift
+FROM w GROUP BY word
+"""

@@ -6,12 +6,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basketry.functions.calendar import month_start
+from basketry.functions.labels import status_key
 from basketry.functions.money import rounded_mean, rounded_money
+from basketry.operators.latest import latest_orders
 from basketry.operators.ranking import dense_rank_by, top_k_per_group
 from basketry.plans.common import (SQL_LATEST_ORDERS, lines_of_latest_orders, lines_with_revenue,
                                    order_review_totals, sql_revenue, sql_rounded_mean, sql_valid_score)
 from basketry.plans.sales import order_country_codes
 from basketry.sources.tables import load_tables, read_table
+from basketry.sources.workspace import ensure_checkpoint_dir
 
 RANK_ORDER = (("total_revenue", True), ("total_orders", True))
 
@@ -30,9 +33,10 @@ def seller_ranking(lines: DataFrame) -> DataFrame:
     """Dense rank of all sellers by rounded revenue (NULL last), then orders.
 
     The rank is computed by ``dense_rank_by``, which never gathers all
-    sellers into one task.
+    sellers into one task. It reads the totals more than once, so they are kept in a checkpoint.
     """
-    ranked = dense_rank_by(seller_totals(lines), RANK_ORDER)
+    ensure_checkpoint_dir(lines.sparkSession)
+    ranked = dense_rank_by(seller_totals(lines).checkpoint(), RANK_ORDER)
     return (ranked.select("rank", "seller_id", "total_revenue", "total_orders", "total_items_sold",
                           "avg_revenue_per_item")
             .orderBy("rank", F.col("seller_id").asc_nulls_last()))
@@ -47,7 +51,8 @@ def seller_ranking_by_year(orders: DataFrame, lines: DataFrame) -> DataFrame:
               .agg(F.sum("revenue").alias("_revenue"), F.count_distinct("order_id").alias("total_orders"),
                    F.count(F.lit(1)).alias("total_items_sold"))
               .withColumn("total_revenue", rounded_money("_revenue")))
-    ranked = dense_rank_by(totals, RANK_ORDER, partition_by=["year"])
+    ensure_checkpoint_dir(lines.sparkSession)
+    ranked = dense_rank_by(totals.checkpoint(), RANK_ORDER, partition_by=["year"])
     return (ranked.select("year", "rank", "seller_id", "total_revenue", "total_orders", "total_items_sold"))
 
 
@@ -138,6 +143,29 @@ def seller_category_mix(lines: DataFrame, products: DataFrame) -> DataFrame:
                       F.when(total != 0, F.col("_revenue").cast("double") / total.cast("double")).alias("share"))
 
 
+def seller_scorecard(orders: DataFrame, lines: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Sales, cancellations, late hand-overs and review scores of every seller, one row each.
+
+    Lines are first summed per seller and order. That leaves one row for each order of a
+    seller, so orders are counted without a distinct aggregate and a seller with very many lines is no hot spot.
+    """
+    latest = latest_orders(orders, ["order_status", "carrier_at"]).select(
+        "order_id", (F.coalesce(status_key() == "canceled", F.lit(False))).alias("_canceled"), "carrier_at")
+    facts = latest.join(order_review_totals(reviews), "order_id", "full")
+    timed = F.col("carrier_at").isNotNull() & F.col("ship_limit_at").isNotNull()
+    per_order = (lines_with_revenue(lines).join(facts, "order_id", "left").groupBy("seller_id", "order_id").agg(
+        F.count(F.lit(1)).alias("_lines"), F.sum("revenue").alias("_revenue"), F.max("_canceled").alias("_canceled"),
+        F.count_if(timed).alias("_timed"), F.count_if(timed & (F.col("carrier_at") > F.col("ship_limit_at"))).alias("_late"),
+        F.sum("_score_sum").alias("_sum"), F.sum("_score_pairs").alias("_pairs")))
+    totals = per_order.groupBy("seller_id").agg(
+        F.sum("_lines").alias("lines"), F.count("order_id").alias("orders"), rounded_money(F.sum("_revenue")).alias("revenue"),
+        F.avg(F.col("_canceled").cast("int")).alias("cancel_rate"), F.sum("_timed").alias("_timed"), F.sum("_late").alias("_late"),
+        F.sum("_sum").alias("_sum"), F.sum("_pairs").alias("_pairs"))
+    return totals.select("seller_id", "lines", "orders", "revenue", "cancel_rate",
+                         F.when(F.col("_timed") > 0, F.col("_late") / F.col("_timed")).alias("late_rate"),
+                         rounded_mean("_sum", "_pairs", 4).alias("avg_score"))
+
+
 # --- jobs over an extract folder -------------------------------------------
 
 def seller_ranking_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -270,3 +298,18 @@ SELECT seller_id, category, lines, CAST(ROUND(revenue, 2) AS DOUBLE) AS revenue,
             THEN CAST(revenue AS DOUBLE) / CAST(SUM(revenue) OVER (PARTITION BY seller_id) AS DOUBLE) END AS share
 FROM m
 """
+
+SELLER_SCORECARD_SQL = f"""
+WITH {SQL_LATEST_ORDERS},
+r AS (SELECT order_id, SUM(s) AS total, COUNT(s) AS n
+      FROM (SELECT order_id, {sql_valid_score('score')} AS s FROM order_reviews) WHERE s IS NOT NULL GROUP BY order_id)
+SELECT l.seller_id, COUNT(*) AS lines, COUNT(DISTINCT l.order_id) AS orders,
+       CAST(ROUND(SUM({sql_revenue('l')}), 2) AS DOUBLE) AS revenue,
+       COUNT(DISTINCT CASE WHEN lower(trim(o.order_status)) = 'canceled' THEN o.order_id END)
+         / nullif(COUNT(DISTINCT o.order_id), 0) AS cancel_rate,
+       COUNT(*) FILTER (WHERE o.carrier_at > l.ship_limit_at)
+         / nullif(COUNT(*) FILTER (WHERE o.carrier_at IS NOT NULL AND l.ship_limit_at IS NOT NULL), 0) AS late_rate,
+       {sql_rounded_mean('SUM(r.total)', 'COALESCE(SUM(r.n), 0)', 4)} AS avg_score
+FROM order_lines l LEFT JOIN latest_orders o ON l.order_id = o.order_id LEFT JOIN r ON l.order_id = r.order_id
+GROUP BY l.seller_id
+"""

@@ -1,12 +1,9 @@
 """Running reports over streamed shop tables.
 
-Two patterns are used. Where Spark's stateful operators express the report
-directly (deduplication, grouped sums), the query keeps its state in the
-checkpoint and each batch rewrites the small result table. Where a report
-needs both a count of rows and a count of distinct ids, which one streaming
-aggregation cannot hold, each batch writes its own partial aggregate under
-its batch id (rewritten if the batch is replayed) and the report finishes
-the aggregation over all partials.
+Spark's stateful operators (deduplication, grouped sums) keep each report's state
+in the checkpoint, and each batch rewrites the small result table. Where a report
+counts both rows and distinct ids, the stream is read twice: as it is, and
+reduced to the first row of each id. One streaming sum adds up both.
 """
 
 from __future__ import annotations
@@ -27,13 +24,6 @@ def _overwrite(path: str):
     return write
 
 
-def _partials(path: str, build):
-    """Write ``build(batch)`` under ``path/batch=<id>``, replacing a replayed batch."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        build(batch).write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
-    return write
-
-
 def stream_orders_by_month(spark: SparkSession, landing: str, out: str, checkpoint: str) -> DataFrame:
     """Distinct orders per purchase month, kept current as order rows arrive.
 
@@ -75,45 +65,33 @@ def stream_review_summary(spark: SparkSession, landing: str, out: str, checkpoin
 def stream_seller_revenue(spark: SparkSession, landing: str, out: str, checkpoint: str) -> DataFrame:
     """Seller revenue, lines and distinct orders as order lines arrive.
 
-    Each batch stores per-seller sums and its distinct (seller, order) pairs;
-    the report adds the sums and counts distinct pairs over all batches, so
-    an order split across batches still counts once.
+    An order adds to its seller's count with its first line only, whatever batch the others arrive in.
     """
     rows = read_landing(spark, landing, S.LINES_SCHEMA)
-
-    def build(batch: DataFrame) -> DataFrame:
-        return (batch.withColumn("revenue", line_revenue())
-                .groupBy("seller_id", "order_id")
-                .agg(F.sum("revenue").alias("_revenue"), F.count(F.lit(1)).alias("_lines")))
-
-    run_batches(rows, _partials(out, build), checkpoint)
-    parts = spark.read.parquet(out)
-    per_order = parts.groupBy("seller_id", "order_id").agg(F.sum("_revenue").alias("_revenue"),
-                                                             F.sum("_lines").alias("_lines"))
-    return (per_order.groupBy("seller_id")
-            .agg(F.sum("_revenue").alias("_revenue"), F.count("order_id").alias("total_orders"),
-                 F.sum("_lines").cast("long").alias("total_items_sold"))
-            .select("seller_id", rounded_money("_revenue").alias("total_revenue"), "total_orders",
-                    "total_items_sold"))
+    lines = rows.select("seller_id", line_revenue().alias("_revenue"), F.lit(1).alias("_lines"), F.lit(0).alias("_orders"))
+    orders = (rows.where(F.col("order_id").isNotNull()).select("seller_id", "order_id").dropDuplicates()
+              .select("seller_id", F.lit(None).cast(lines.schema["_revenue"].dataType).alias("_revenue"),
+                      F.lit(0).alias("_lines"), F.lit(1).alias("_orders")))
+    totals = (lines.unionByName(orders).groupBy("seller_id")
+              .agg(rounded_money(F.sum("_revenue")).alias("total_revenue"), F.sum("_orders").alias("total_orders"),
+                   F.sum("_lines").alias("total_items_sold")))
+    run_batches(totals, _overwrite(out), checkpoint, output_mode="complete")
+    return spark.read.parquet(out)
 
 
 def stream_daily_order_window(spark: SparkSession, landing: str, out: str, checkpoint: str) -> DataFrame:
     """Order rows and distinct orders per one-day event-time window of purchase time.
 
-    Windows never close: a row of any lateness lands in its day, because each
-    batch only adds partial counts for the windows it touches.
+    Windows never close: without a watermark a row of any lateness lands in its day.
     """
-    rows = read_landing(spark, landing, S.ORDERS_SCHEMA)
-
-    def build(batch: DataFrame) -> DataFrame:
-        return (batch.where(F.col("purchased_at").isNotNull())
-                .withColumn("day", F.to_date(F.window("purchased_at", "1 day").start))
-                .groupBy("day", "order_id").agg(F.count(F.lit(1)).alias("_rows")))
-
-    run_batches(rows, _partials(out, build), checkpoint)
-    per_order = spark.read.parquet(out).groupBy("day", "order_id").agg(F.sum("_rows").alias("_rows"))
-    return (per_order.groupBy("day")
-            .agg(F.sum("_rows").cast("long").alias("order_rows"), F.count("order_id").alias("orders")))
+    rows = (read_landing(spark, landing, S.ORDERS_SCHEMA).where(F.col("purchased_at").isNotNull())
+            .select(F.to_date(F.window("purchased_at", "1 day").start).alias("day"), "order_id"))
+    orders = rows.where(F.col("order_id").isNotNull()).dropDuplicates()
+    totals = (rows.select("day", F.lit(1).alias("_rows"), F.lit(0).alias("_orders"))
+              .unionAll(orders.select("day", F.lit(0), F.lit(1)))
+              .groupBy("day").agg(F.sum("_rows").alias("order_rows"), F.sum("_orders").alias("orders")))
+    run_batches(totals, _overwrite(out), checkpoint, output_mode="complete")
+    return spark.read.parquet(out)
 
 
 def stream_order_dedup(spark: SparkSession, landing: str, out: str, checkpoint: str) -> DataFrame:
