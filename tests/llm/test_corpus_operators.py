@@ -243,3 +243,40 @@ def test_empty_tables(spark):
         assert result.count() == 0
     vectors = spark.createDataFrame([], "id long, v array<long>")
     assert vector_search.top_k(vectors, vectors, 3).count() == 0
+
+
+def test_word_evidence_matches_plain_kneser_ney(spark):
+    rnd = random.Random(8)
+    texts = [" ".join(rnd.choices("abcdef" if i % 3 else "abcxyz", k=60)) for i in range(12)]
+    labels = [int(i % 3 == 0) for i in range(10)]
+    sample = spark.createDataFrame(list(enumerate(labels)), "doc_id long, toxic int")
+    evidence = toxicity.learn_evidence(documents(spark, texts), sample)
+
+    before, after, shared = [defaultdict(set), defaultdict(set)], [defaultdict(set), defaultdict(set)], defaultdict(float)
+    for i, text in enumerate(texts):
+        words = ["", "", *text.split()]
+        for w in set(words[2:]):
+            shared[w] += len({v for v, x in zip(words[1:], words[2:]) if x == w})
+        if i < len(labels):
+            for u, v, w in zip(words, words[1:], words[2:]):
+                before[labels[i]][v, w].add(u)
+                after[labels[i]][w].add(v)
+    every_word = {w for c in after for w in c}
+
+    def likelihood(c, v, w):
+        contexts = {x: len(after[c].get(x, ())) for x in every_word}
+        kept = {x: max(n - toxicity.WORD_DISCOUNT, 0) for x, n in contexts.items()}
+        total = sum(contexts.values())
+        smooth = (shared[w] + 0.5) / sum(shared[x] + 0.5 for x in every_word | {""})
+        single = kept[w] / total + (1 - sum(kept.values()) / total) * smooth
+        pairs = {x: len(u) for (first, x), u in before[c].items() if first == v}
+        if not pairs:
+            return single
+        own = {x: max(n - toxicity.PAIR_DISCOUNT, 0) for x, n in pairs.items()}
+        return (own.get(w, 0) + (sum(pairs.values()) - sum(own.values())) * single) / sum(pairs.values())
+
+    for text in texts:
+        codes, previous, _ = toxicity.words_with_previous(np.frombuffer(text.encode(), np.uint8), np.array([0, len(text)]))
+        words = ["", *text.split()]
+        want = [np.log(likelihood(1, v, w) / likelihood(0, v, w)) for v, w in zip(words, words[1:])]
+        assert evidence.of(codes, previous) == pytest.approx(want, abs=1e-4)
