@@ -57,6 +57,8 @@ CONTEXT = {
 }
 CONTEXT_LENGTH = 40
 SURE = 0.9
+# Matches of a text are given their places in parts of so many, as adding to an array copies it.
+PART = 256
 
 DIGITS = "regexp_replace(s.value, '[^0-9]', '')"
 # Digits from the right, every second one doubled; the sum must end in zero.
@@ -95,11 +97,17 @@ def _proposals(docs: DataFrame) -> DataFrame:
     between = [F.when(F.size(f"found_{i}") > 0, F.split("text", p, -1)).otherwise(none).alias(f"gaps_{i}")
                for i, (_, _, p) in enumerate(patterns)]
     span = "struct<kind: string, strict: boolean, start: int, stop: int, value: string, before: string>"
-    spans = [f"""aggregate(found_{i}, CAST((0, 0, array()) AS struct<n: int, at: int, spans: array<{span}>>),
-        (a, v) -> CAST((a.n + 1, a.at + length(gaps_{i}[a.n]) + length(v), array_append(a.spans, CAST((
-            '{kind}', {str(strict).lower()}, a.at + length(gaps_{i}[a.n]), a.at + length(gaps_{i}[a.n]) + length(v),
-            v, right(gaps_{i}[a.n], {CONTEXT_LENGTH})) AS {span})))
-            AS struct<n: int, at: int, spans: array<{span}>>), a -> a.spans)"""
+    spans = [f"""if(size(found_{i}) = 0, CAST(array() AS array<{span}>), flatten(transform(
+        aggregate(transform(sequence(0, (size(found_{i}) - 1) DIV {PART}), p -> aggregate(
+                sequence(p * {PART}, least(size(found_{i}), (p + 1) * {PART}) - 1), 0,
+                (sum, n) -> sum + length(gaps_{i}[n]) + length(found_{i}[n]))),
+            array(0), (starts, size) -> array_append(starts, element_at(starts, -1) + size)),
+        (start, p) -> aggregate(slice(found_{i}, p * {PART} + 1, {PART}),
+            CAST((p * {PART}, start, array()) AS struct<n: int, at: int, spans: array<{span}>>),
+            (a, v) -> CAST((a.n + 1, a.at + length(gaps_{i}[a.n]) + length(v), array_append(a.spans, CAST((
+                '{kind}', {str(strict).lower()}, a.at + length(gaps_{i}[a.n]), a.at + length(gaps_{i}[a.n]) + length(v),
+                v, right(gaps_{i}[a.n], {CONTEXT_LENGTH})) AS {span})))
+                AS struct<n: int, at: int, spans: array<{span}>>), a -> a.spans))))"""
              for i, (kind, strict, _) in enumerate(patterns)]
     return (texts.select("doc_id", "text", *values)
             .select("doc_id", *[f"found_{i}" for i in range(len(patterns))], *between)
@@ -116,8 +124,9 @@ def _voted(proposals: DataFrame) -> DataFrame:
         {_case(WELL_FORMED)} AS formed, {_case(KNOWN)} AS known, ({announced}) AS announced,
         s.value RLIKE '[ ().-]' AS spaced, s.before RLIKE '(^|\\\\s)$' AS apart))""")
     alone = F.expr("""filter(spans, s -> s.base
-        OR NOT exists(spans, b -> b.base AND b.start < s.stop AND s.start < b.stop))""")
-    return proposals.select("doc_id", voted.alias("spans")).select("doc_id", alone.alias("spans"))
+        OR NOT exists(sure, b -> b.start < s.stop AND s.start < b.stop))""")
+    return (proposals.select("doc_id", voted.alias("spans")).select("doc_id", "spans", F.expr("filter(spans, s -> s.base)").alias("sure"))
+            .select("doc_id", alone.alias("spans")))
 
 
 def label_reliability(counts: list[tuple[tuple[bool, ...], int]], rounds: int = 50) -> dict[tuple[bool, ...], float]:

@@ -280,3 +280,37 @@ def test_word_evidence_matches_plain_kneser_ney(spark):
         words = ["", *text.split()]
         want = [np.log(likelihood(1, v, w) / likelihood(0, v, w)) for v, w in zip(words, words[1:])]
         assert evidence.of(codes, previous) == pytest.approx(want, abs=1e-4)
+
+
+def plain_personal_data(text):
+    """Spans of strict form, found by regular expressions alone."""
+    def digits(value):
+        return re.sub("[^0-9]", "", value)
+
+    def luhn(value):
+        doubled = [int(d) * (1 + i % 2) for i, d in enumerate(reversed(digits(value)))]
+        return 16 <= len(doubled) <= 19 and sum(d - 9 * (d > 9) for d in doubled) % 10 == 0
+
+    rules = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda v: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda v: all(int(p) <= 255 for p in v.split("."))),
+        "card": (r"[0-9]([ -]?[0-9])+", luhn),
+        "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda v: 8 <= len(digits(v)) <= 15),
+    }
+    return [(kind, m.start(), m.end()) for kind, (pattern, good) in rules.items() for m in re.finditer(pattern, text or "") if good(m[0])]
+
+
+def test_strict_personal_data_matches_plain_expressions(spark):
+    # Addresses and numbers are made up.
+    rnd = random.Random(6)
+    parts = ["a.b@c.org", "x@y", "é@é.de", "10.0.0.1", "1.2.3.4.5", "999.1.1.1", "4111 1111 1111 1111", "4111-1111-1111-1112", "+1 (487) 555-7209",
+             "+12", "12 34", "word", "@", "..", "\n", "a@b.c@d.e", "5555555555554444"]
+    texts = [None, ""] + ["".join(rnd.choice(parts) + rnd.choice([" ", "", ", "]) for _ in range(rnd.choice([3, 20, 700]))) for _ in range(60)]
+    for row in personal_data.personal_spans(documents(spark, texts)).collect():
+        assert [(s.kind, s.start, s.stop) for s in row.spans if s.base] == plain_personal_data(texts[row.doc_id])
+
+
+def test_a_text_of_very_many_addresses(spark):
+    text = "".join(f"user{i}@example.org, " for i in range(100_000))
+    spans = personal_data.personal_spans(documents(spark, [text])).select("spans").first()[0]
+    assert len(spans) == 100_000 and text[spans[-1].start:spans[-1].stop] == "user99999@example.org"
