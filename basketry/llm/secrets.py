@@ -5,7 +5,8 @@ long hexadecimal strings (the base spans). Then its encoded parts are unwrapped:
 URL escapes and Unicode escapes in place, base64 strings with whatever they
 hold, also if they are wrapped over several lines. Bytes in any of these forms may
 be compressed. Each unwrapped layer is scanned and unwrapped in turn; one that
-holds itself is not taken up again there, so texts that decode to themselves end.
+holds itself is not taken up again there, so texts that decode to themselves end. Escapes
+that were escaped again, however often, are unwrapped in one step.
 What is found in a layer is reported at the place in the original text that it
 came from: the lines of a base64 string that hold it, or all of a compressed part.
 
@@ -37,8 +38,9 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 KEYWORDS = ("passw", "secret", "token", "api")
 
-URL_ESCAPE = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
-UNICODE_ESCAPE = re.compile(r"(?:\\u[0-9A-Fa-f]{4})+|\\x[0-9A-Fa-f]{2}")
+# The sign that begins an escape may be escaped itself, any number of times.
+URL_ESCAPE = re.compile(r"(?:%(?:25)*[0-9A-Fa-f]{2})+")
+UNICODE_ESCAPE = re.compile(r"(?:\\(?:u005[Cc]|x5[Cc])*u[0-9A-Fa-f]{4})+|\\(?:u005[Cc]|x5[Cc])*x[0-9A-Fa-f]{2}")
 LINE = re.compile(r"[A-Za-z0-9+/_-]+")
 PADDING = re.compile("={0,2}")
 # A line of at least 16 signs, with those around it that may belong to the same string.
@@ -57,6 +59,7 @@ BYTE = re.compile(r"(?:%|\\x|\\u00)([0-9A-Fa-f]{2})|\\(.)|(.)")
 CONTROLS = dict(zip("abfnrtv0", "\a\b\f\n\r\t\v\0"))
 # Where a text can be cut without cutting anything looked for, unless the line has escapes.
 CUT = re.compile(r"""[^A-Za-z0-9+/_.=:%\\"'\s~!*(),;@$-]|(?<=\s)[A-Za-z]++\x20++(?=[A-Za-z])""")
+ODD_SIGN = re.compile("[\x00-\x08\x0e-\x1f\x7f-\x9f\ufffd]")
 PIECE = 1 << 20
 
 URL_SIGNS = str.maketrans("-_", "+/")
@@ -75,13 +78,13 @@ def scan(text: str) -> list[Span]:
 
 
 def _unescaped_url(escape: str) -> str:
-    return bytes.fromhex(escape.replace("%", "")).decode("utf-8", "replace")
+    return bytes.fromhex("".join(e[-2:] for e in escape.split("%")[1:])).decode("utf-8", "replace")
 
 
 def _unescaped_unicode(escape: str) -> str:
-    if escape.startswith(r"\x"):
-        return chr(int(escape[2:], 16))
-    units = b"".join(int(u, 16).to_bytes(2, "big") for u in escape.split(r"\u")[1:])
+    if escape[-3] == "x":
+        return chr(int(escape[-2:], 16))
+    units = b"".join(bytes.fromhex(u[-4:]) for u in escape.split("\\")[1:])
     return units.decode("utf-16-be", "replace")
 
 
@@ -112,12 +115,28 @@ def _members(data: bytes, more: Iterator[bytes], left: list[bytes]) -> Iterator[
     left.append(data)
 
 
+class _Decoder:
+    """Turns bytes into text that keeps all ASCII characters, in UTF-8, UTF-16 and single-byte encodings alike.
+
+    What is looked for is ASCII. Bytes that are not UTF-8 become replacement characters, and
+    dropping NUL leaves the ASCII characters of UTF-16.
+    """
+
+    def __init__(self) -> None:
+        self._utf8 = codecs.getincrementaldecoder("utf-8")("replace")
+        self.getstate, self.setstate = self._utf8.getstate, self._utf8.setstate
+
+    def decode(self, data: bytes) -> str:
+        return self._utf8.decode(data).replace("\0", "")
+
+
 def _readable(text: str) -> bool:
-    return text.isprintable() or all(c.isprintable() or c in "\t\r\n" for c in text)
+    """Whether ``text`` is one, perhaps with a few odd signs, and not bytes of another kind."""
+    return text.isprintable() or 5 * len(ODD_SIGN.findall(text)) <= len(text)
 
 
 def _kinds_inside(data: Iterator[bytes], above: frozenset[str], left: list[bytes]) -> set[int]:
-    """The kinds of credentials in compressed data, at any depth; none if it holds no text."""
+    """The kinds of credentials in compressed data, at any depth."""
     first, heads = next(data, b""), set()
     # Data that unpacks to itself never comes to a text.
     while _packed(first) and first not in heads:
@@ -126,16 +145,11 @@ def _kinds_inside(data: Iterator[bytes], above: frozenset[str], left: list[bytes
         first = next(data, b"")
     if not heads or _packed(first):
         return set()
-    decoder, kinds = codecs.getincrementaldecoder("utf-8")(), set()
+    decoder, kinds = _Decoder(), set()
     waiting: list[str] = []
     escaped = False
     for part in chain([first], data, [None]):
-        try:
-            text = decoder.decode(part or b"")
-        except UnicodeDecodeError:
-            return set()
-        if not _readable(text):
-            return set()
+        text = decoder.decode(part or b"")
         cut = len(text) if part is None else max((m.end() for m in CUT.finditer(text, max(0, len(text) - 4096))), default=0)
         line = text.rfind("\n", 0, cut) + 1
         if part is None or cut and "\\" not in text[line:cut] and (line or not escaped):
@@ -177,17 +191,14 @@ def _line_bytes(text: str, lines: Iterator[tuple[int, int]], sizes: list[int]) -
 def _plain(text: str, lines: list[tuple[int, int]], at: int) -> tuple[int, str, list[int], list[int]]:
     """The text in the base64 lines from number ``at`` on: the line it ends before, the text, and
     where the lines of each character start and end."""
-    decoder = codecs.getincrementaldecoder("utf-8")()
+    decoder = _Decoder()
     parts, starts, ends, rest, stop = [], [], [], "", at
 
     def add(data: bytes, begun: int) -> bool:
         """Take up the text in ``data``. So many characters at most have begun in the line before."""
         state = decoder.getstate()
         begun = begun or len(state[0][:1])
-        try:
-            part = decoder.decode(data)
-        except UnicodeDecodeError:
-            return False
+        part = decoder.decode(data)
         if not _readable(part):
             decoder.setstate(state)
             return False
@@ -234,6 +245,10 @@ def _in_base64(text: str, above: frozenset[str]) -> Iterator[Span]:
             if len(layer) and layer not in above:
                 for a, b, kind in chain(*find_secrets(layer, above)):
                     yield starts[a], padded.get(ends[b - 1], ends[b - 1]), kind
+            if stop == at:
+                # Not a text, but it may hold one.
+                inside = base64.b64decode(text[start:start + (end - start & ~3)].translate(URL_SIGNS)).decode("latin-1")
+                yield from ((start, padded.get(end, end), kind) for _, _, kind in scan(inside))
             at = max(stop, at + 1)
 
 

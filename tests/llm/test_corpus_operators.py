@@ -10,6 +10,7 @@ import os
 import random
 import re
 import textwrap
+import time
 import zlib
 from collections import defaultdict
 from urllib.parse import quote
@@ -314,3 +315,38 @@ def test_a_text_of_very_many_addresses(spark):
     text = "".join(f"user{i}@example.org, " for i in range(100_000))
     spans = personal_data.personal_spans(documents(spark, [text])).select("spans").first()[0]
     assert len(spans) == 100_000 and text[spans[-1].start:spans[-1].stop] == "user99999@example.org"
+
+
+@pytest.mark.parametrize("hidden", [
+    "﻿password: hunter2222".encode(), "now: password: hunter2222".encode(), "👩‍💻 password: hunter2222".encode(),
+    b"\x1b[31mpassword: hunter2222\x1b[0m", b"password: hunter2222\0", "password: hunter2222".encode("utf-16"),
+    "für: password: hunter2222".encode("latin-1"), bytes(range(128, 220)) + b"password: hunter2222"])
+def test_secrets_among_unusual_signs(hidden):
+    # A made-up credential.
+    coded = base64.b64encode(hidden).decode()
+    packed = base64.b64encode(gzip.compress(hidden)).decode()
+    for layer in (coded, packed):
+        _, found = secrets.find_secrets(f"see {layer} there")
+        assert [(a, b) for a, b, kind in found if kind == 0] == [(4, 4 + len(layer))]
+
+
+def test_escapes_escaped_many_times():
+    # A made-up credential, one letter of which is escaped over and over.
+    for escape in ("%" + "25" * 50_000 + "70", "\\" + "u005c" * 20_000 + "u0070", "\\" + "x5c" * 30_000 + "x70"):
+        text = f"{escape}assword: hunter2222"
+        started = time.monotonic()
+        assert secrets.find_secrets(text)[1] == [(0, len(text), 0)]
+        assert time.monotonic() - started < 2
+
+
+def test_open_secrets_match_plain_expressions():
+    # Keys and passwords are made up.
+    rnd = random.Random(7)
+    parts = ["password: hunter22", "API_KEY = 'ab/cd+ef=='", "token=abc", "secret", "aPiKey\":\"zzzzzz", "AKIA" + "Z9" * 8, "AKIA12", "deadbeef" * 3,
+             "abc123", ": ", " = ", "\n", "é", "x"]
+    rules = ((0, r"""(?ai:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", lambda m: len(m[2]) >= 6),
+             (1, "AKIA[A-Z0-9]+", lambda m: len(m[0]) >= 20), (2, "[0-9a-f]+", lambda m: len(m[0]) >= 24))
+    for _ in range(400):
+        text = "".join(rnd.choices(parts, k=rnd.randint(0, 30)))
+        want = [(m.start(), m.end(), kind) for kind, pattern, good in rules for m in re.finditer(pattern, text) if good(m)]
+        assert secrets.find_secrets(text)[0] == sorted(want)
