@@ -1,16 +1,13 @@
 """Finding benchmark items in a training corpus by shared word windows.
 
-The benchmark's windows of ten words are collected once, as a hash set that is
-sent with the tasks. Every document is cut into words and each of its positions
-is looked up: first the window's two leading words, which rules out nearly
-all positions cheaply, then the whole window. A match is a match of the words
-themselves, not only of their hashes. Documents are read once and never
-shuffled; only the hits are.
-
-A benchmark is small next to a corpus. Its windows are counted before they are
-collected, and if there are more than ``MAX_WINDOWS``, they are looked for in parts
-of about that size at most. The documents are then kept as a checkpoint that each
-part reads, and the hits of all parts are put together.
+The hashes of the benchmark's windows of ten words are sent to all tasks, as bits that mark how
+they end. Every document is cut into words and each of its positions is looked up: first the window's two
+leading words, which rules out nearly all positions cheaply, then the whole window. The few
+windows that are left are joined to the benchmark's by their words, so a match is a match of the words
+themselves. Documents are never shuffled; only these windows are.
+
+All sizes of benchmark take this path. The marks have a fixed largest size; a benchmark of many
+millions of windows only lets more windows through to the comparison.
 
 Defined results for odd rows: a null or empty text, or one without words, has no
 words and no hits. A benchmark item of fewer than ten words is one window; one
@@ -30,7 +27,10 @@ from basketry.llm.corpus import read_table
 from basketry.sources.workspace import ensure_checkpoint_dir
 
 WINDOW = 10
-MAX_WINDOWS = 2_000_000
+# The bits that mark hashes are no more than two to this power.
+MOST_SLOTS = 24
+# Up to this many windows are sent to all tasks to be compared, more are joined by a shuffle.
+MOST_SENT = 100_000
 # Everything in ASCII but digits and letters separates words; other characters are part of them.
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
@@ -72,42 +72,50 @@ def benchmark_windows(benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     return out.distinct()
 
 
-def _hits(windows: DataFrame) -> Column:
-    """The windows that occur in column ``words``: an array of places (``at``) and window texts."""
-    found = "array()"
-    by_length: dict[int, list] = {}
-    for row in windows.select("length", "start", "words").distinct().collect():
-        by_length.setdefault(row.length, []).append(row)
-    for length, rows in by_length.items():
-        starts = ", ".join(f"{x}L" for x in sorted({r.start for r in rows} - {-2 ** 63})) or "NULL"
-        texts = ", ".join(f"'{r.words}'" for r in rows)
-        places = f"filter({_places(length)}, i -> {_start(length)} IN ({starts}))"
-        kept = f"filter({places}, i -> {_window(length)} IN ({texts}))"
-        part = f"transform({kept}, i -> struct(i AS at, {length} AS length, {_window(length)} AS words))"
-        found = part if found == "array()" else f"concat({found}, {part})"
-    if found == "array()":
-        found = "CAST(array() AS array<struct<at: int, length: int, words: string>>)"
-    return F.expr(found)
-
-
-def _window_parts(benchmark: DataFrame, window: int) -> tuple[DataFrame, list[DataFrame]]:
-    """All windows of ``benchmark``, and the parts to look for one by one. Equal windows are in one part."""
-    ensure_checkpoint_dir(benchmark.sparkSession)
-    windows = benchmark_windows(benchmark, window).checkpoint()
-    n = -(-windows.count() // MAX_WINDOWS)
-    if n <= 1:
-        return windows, [windows]
-    return windows, [windows.where(F.pmod(F.xxhash64("words"), F.lit(n)) == i) for i in range(n)]
+def _marks(hashes: DataFrame, slots: int, name: str) -> DataFrame:
+    """One row with the array ``name``: a bit for each end of a hash, set if one of ``hashes`` (column ``hash``) has it."""
+    # Shifting a number takes the last six bits of the distance, as there are 64 in each.
+    used = (hashes.select(F.expr(_part("hash", slots)).alias("id"), F.expr("CAST(hash & 63 AS int)").alias("bit"))
+            .groupBy("id").agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("bits")))
+    parts = hashes.sparkSession.range(slots // 64).join(used, "id", "left").select("id", F.coalesce("bits", F.lit(0)).alias("bits"))
+    return parts.agg(F.transform(F.array_sort(F.collect_list(F.struct("id", "bits"))), lambda part: part["bits"]).alias(name))
+
+
+def _part(hashed: str, slots: int) -> str:
+    return f"CAST(shiftright({hashed} & {slots - 1}L, 6) AS int)"
 
 
-def _hits_of_parts(rows: DataFrame, parts: list[DataFrame]) -> DataFrame:
-    """``row`` and ``hits`` of those ``rows`` (``row``, ``words``) that hold windows of any part."""
-    found = None
-    for part in parts:
-        # A checkpoint for each part, so that no plan holds the windows of two.
-        hits = rows.select("row", _hits(part).alias("hits")).checkpoint().where(F.size("hits") > 0)
-        found = hits if found is None else found.unionAll(hits)
-    return found.groupBy("row").agg(F.flatten(F.collect_list("hits")).alias("hits"))
+def _marked(hashed: str, name: str, slots: int) -> str:
+    return f"shiftright({name}[{_part(hashed, slots)}], CAST({hashed} & 63L AS int)) & 1L = 1L"
+
+
+def _with_suspects(rows: DataFrame, windows: DataFrame) -> DataFrame:
+    """``rows`` with ``suspects``: the places (``at``), lengths and texts of what seem to be windows in ``words``.
+
+    Every occurrence is among them. Others get in when their hashes end like those of windows.
+    """
+    found = F.expr("CAST(array() AS array<struct<at: int, length: int, words: string>>)")
+    marks, hashes = rows.sparkSession.range(1).select(), {}
+    for length, count in windows.groupBy("length").count().collect():
+        own, slots = windows.where(F.col("length") == length), 1 << min(MOST_SLOTS, max(10, (16 * count).bit_length()))
+        marks = (marks.crossJoin(_marks(own.select(F.col("start").alias("hash")), slots, f"starts_{length}"))
+                 .crossJoin(_marks(own.select(F.xxhash64("words").alias("hash")), slots, f"texts_{length}")))
+        hashes[f"begun_{length}"] = F.expr(f"transform({_places(length)}, i -> {_start(length)})")
+        places = f"filter({_places(length)}, i -> {_marked(f'begun_{length}[i]', f'starts_{length}', slots)})"
+        places = f"filter({places}, i -> {_marked(f'xxhash64({_window(length)})', f'texts_{length}', slots)})"
+        found = F.concat(found, F.expr(f"transform({places}, i -> struct(i AS at, {length} AS length, {_window(length)} AS words))"))
+    # The arrays of hashes are used at every place, so they must not be worked out there.
+    hashed = rows.select("*", F.explode(F.array(F.struct(F.lit(0).alias("none"), *[h.alias(n) for n, h in hashes.items()]))).alias("hashed"))
+    return (hashed.select(*rows.columns, "hashed.*").crossJoin(F.broadcast(marks.checkpoint()))
+            .select(*rows.columns, found.alias("suspects")))
+
+
+def _confirmed(rows: DataFrame, windows: DataFrame) -> DataFrame:
+    """``row``, ``at``, ``length`` and ``item_id`` for every window that ``suspects`` of ``rows`` really hold."""
+    named = windows.select("item_id", "words")
+    sent = F.broadcast(named) if windows.count() <= MOST_SENT else named
+    return (rows.where(F.size("suspects") > 0).select("row", F.inline("suspects")).join(sent, "words")
+            .select("row", "at", "length", "item_id"))
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -116,41 +124,40 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -
     ``n_hit`` counts the words inside any benchmark window, and ``items`` lists
     the ids (as strings, sorted) of the items whose windows occur.
     """
-    windows, parts = _window_parts(benchmark, window)
+    ensure_checkpoint_dir(docs.sparkSession)
+    windows = benchmark_windows(benchmark, window).checkpoint()
     texts = docs.select("doc_id", normalised_words(F.col("text")).alias("words"))
-    row, n_words = F.monotonically_increasing_id().alias("row"), F.size("words").cast("long").alias("n_words")
-    named = windows.select("item_id", "words")
-    if len(parts) == 1:
-        scanned = texts.select(row, "doc_id", n_words, _hits(windows).alias("hits")).checkpoint()
-        named = F.broadcast(named)
-    else:
-        kept = texts.select(row, "doc_id", "words").checkpoint()
-        scanned = kept.select("row", "doc_id", n_words).join(_hits_of_parts(kept, parts), "row", "left").checkpoint()
-    hit = scanned.where(F.size("hits") > 0)
-    covered = F.array_distinct(F.flatten(F.transform(
-        "hits", lambda h: F.sequence(h["at"], h["at"] + h["length"] - 1))))
-    items = (hit.select("row", F.explode(F.array_distinct(F.transform("hits", lambda h: h["words"]))).alias("words"))
-             .join(named, "words")
-             .groupBy("row").agg(F.array_sort(F.collect_set("item_id")).alias("items")))
-    return (scanned.join(items, "row", "left")
-            .select("doc_id", "n_words", F.when(F.size("hits") > 0, F.size(covered)).otherwise(0).cast("long").alias("n_hit"),
+    scanned = (_with_suspects(texts, windows)
+               .select(F.monotonically_increasing_id().alias("row"), "doc_id", F.size("words").cast("long").alias("n_words"), "suspects")
+               .checkpoint())
+    covered = F.array_distinct(F.flatten(F.collect_set(F.expr("sequence(at, at + length - 1)"))))
+    hits = _confirmed(scanned, windows).groupBy("row").agg(
+        F.size(covered).cast("long").alias("n_hit"), F.array_sort(F.collect_set("item_id")).alias("items"))
+    return (scanned.select("row", "doc_id", "n_words").join(hits, "row", "left")
+            .select("doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
                     F.coalesce("items", F.array().cast("array<string>")).alias("items")))
 
 
 def without_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
-    """``docs`` without the documents that hold any benchmark window."""
-    windows, parts = _window_parts(benchmark, window)
+    """``docs`` without the documents that hold any benchmark window.
+
+    Only documents that seem to hold one are set aside, compared with the windows and joined
+    back, so the texts of all others are neither stored nor shuffled.
+    """
+    ensure_checkpoint_dir(docs.sparkSession)
+    windows = benchmark_windows(benchmark, window).checkpoint()
     columns = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc")
-    if len(parts) > 1:
-        kept = docs.select(F.monotonically_increasing_id().alias("row"), columns).checkpoint()
-        found = _hits_of_parts(kept.select("row", normalised_words(F.col("doc.text")).alias("words")), parts)
-        return kept.join(found, "row", "left_anti").select("doc.*")
-    found = _hits(windows)
-    # A filter would be pushed below the splitting into words and split the
-    # text anew at every position; a generator of one row or none stays here.
-    keep = F.explode(F.when(F.size(found) == 0, F.array(F.lit(True))).otherwise(F.array().cast("array<boolean>")))
-    return (docs.select(columns, normalised_words(F.col("text")).alias("words"))
-            .select("doc", keep.alias("keep")).select("doc.*"))
+    scanned = _with_suspects(docs.select(columns, normalised_words(F.col("text")).alias("words")), windows)
+
+    def where(wanted: Column) -> DataFrame:
+        # A filter would be pushed below the splitting into words and split the
+        # text anew at every position; a generator of one row or none stays here.
+        chosen = F.explode(F.when(wanted, F.array(F.lit(True))).otherwise(F.array().cast("array<boolean>")))
+        return scanned.select("doc", "suspects", chosen.alias("chosen"))
+
+    aside = where(F.size("suspects") > 0).select(F.monotonically_increasing_id().alias("row"), "doc", "suspects").checkpoint()
+    cleared = aside.join(_confirmed(aside, windows).select("row").distinct(), "row", "left_anti")
+    return where(F.size("suspects") == 0).select("doc.*").unionAll(cleared.select("doc.*"))
 
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -110,7 +110,7 @@ def test_contamination(spark):
     assert clean.columns == docs.columns and {r.doc_id for r in clean.collect()} == {0, 1, 3}
 
 
-def test_benchmark_in_parts(spark, monkeypatch):
+def test_large_benchmarks_are_searched_alike(spark, monkeypatch):
     rnd = random.Random(8)
     items = [prose(rnd, 14) for _ in range(6)] + ["tiny item"]
     docs = documents(spark, [None, "", "nothing here", "tiny item", *[f"so {a} and {b}" for a, b in zip(items, items[1:])]])
@@ -121,7 +121,9 @@ def test_benchmark_in_parts(spark, monkeypatch):
                 sorted(map(str, decontamination.without_contaminated(docs, bench).collect())))
 
     whole = results()
-    monkeypatch.setattr(decontamination, "MAX_WINDOWS", 12)
+    # Marks that let nearly every window through, and a join by a shuffle.
+    monkeypatch.setattr(decontamination, "MOST_SLOTS", 6)
+    monkeypatch.setattr(decontamination, "MOST_SENT", 0)
     assert results() == whole and len(whole[0]) == 10 and len(whole[1]) == 3
 
 
