@@ -29,6 +29,8 @@ from basketry.sources.workspace import ensure_checkpoint_dir
 WINDOW = 10
 # The bits that mark hashes are no more than two to this power.
 MOST_SLOTS = 24
+# Bits for each window. With fewer, most long documents would have some place that seems to hold one.
+BITS_EACH = 128
 # Up to this many windows are sent to all tasks to be compared, more are joined by a shuffle.
 MOST_SENT = 100_000
 # Everything in ASCII but digits and letters separates words; other characters are part of them.
@@ -97,7 +99,7 @@ def _with_suspects(rows: DataFrame, windows: DataFrame) -> DataFrame:
     found = F.expr("CAST(array() AS array<struct<at: int, length: int, words: string>>)")
     marks, hashes = rows.sparkSession.range(1).select(), {}
     for length, count in windows.groupBy("length").count().collect():
-        own, slots = windows.where(F.col("length") == length), 1 << min(MOST_SLOTS, max(10, (16 * count).bit_length()))
+        own, slots = windows.where(F.col("length") == length), 1 << min(MOST_SLOTS, max(10, (BITS_EACH * count).bit_length()))
         marks = (marks.crossJoin(_marks(own.select(F.col("start").alias("hash")), slots, f"starts_{length}"))
                  .crossJoin(_marks(own.select(F.xxhash64("words").alias("hash")), slots, f"texts_{length}")))
         hashes[f"begun_{length}"] = F.expr(f"transform({_places(length)}, i -> {_start(length)})")
