@@ -4,12 +4,23 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ORDER_KEY = "order_id"
 
 
+def ascending(columns: Sequence[str]) -> list[Column]:
+    """Fields of a struct that sorts by ``columns`` from left to right, NULLs last."""
+    return [part for c in columns for part in (F.col(c).isNull().alias(f"_no_{c}"), F.col(c))]
+
+
+def newest_first(columns: Sequence[str]) -> list[Column]:
+    """Fields of a struct that sorts by times without zone, the latest first and NULLs last."""
+    return [part for c in columns for part in (
+        F.col(c).isNull().alias(f"_never_{c}"), (F.lit("1970-01-01").cast("timestamp_ntz") - F.col(c)).alias(f"_before_{c}"))]
+
+
 def latest_orders(orders: DataFrame, columns: Sequence[str] | None = None, key: str = ORDER_KEY,
                   version: str = "updated_at", tie_break: str = "delivered_at") -> DataFrame:
     """One row per non-NULL ``key``: the row with the greatest ``version``.
@@ -41,6 +52,5 @@ def first_match(rows: DataFrame, key: str) -> DataFrame:
     with repeated keys always answers with the same row. Like :func:`latest_orders` it
     is one aggregate that needs no sorting window.
     """
-    order = [part for c in rows.columns for part in (F.col(c).isNull().alias(f"_no_{c}"), F.col(c))]
-    picked = rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.min(F.struct(*order)).alias("_first"))
+    picked = rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.min(F.struct(*ascending(rows.columns))).alias("_first"))
     return picked.select(*[F.col(f"_first.{c}").alias(c) for c in rows.columns])
