@@ -1,4 +1,4 @@
-"""Order history, consistent tables, erasure and daily figures against values worked out by hand.
+"""Order history and book, consistent tables, erasure, promises and daily figures against values worked out by hand.
 
 All shop data here is made up for the tests.
 """
@@ -12,9 +12,11 @@ import random
 from basketry.plans import consistent, order_history
 from basketry.plans.daily_orders import daily_order_alerts, order_backlog_by_day
 from basketry.plans.erasure import erase_inactive_customers
+from basketry.plans.promise import delivery_promise
 from basketry.sources import schemas as S
 from basketry.sources.runs import new_run, newest_run
 from basketry.sources.tables import ShopTables
+from basketry.streaming.order_book import stream_order_book
 from tests.fixtures import day, make_tables, ts
 
 
@@ -117,3 +119,35 @@ def test_alerts_compare_with_the_same_weekday(spark):
     assert last == [(code, dt.date(2024, 2, 26 + i), n, usual, alert) for code in ("DE", None)
                     for i, n, usual, alert in ((0, 6, 1.5, "high"), (1, 4, 0.0, "high"))]
     assert {r.usual for r in got.where("day < '2024-02-26'").collect()} == {None}
+
+
+def test_promise_is_kept_for_nineteen_in_twenty(spark):
+    start = dt.datetime(2024, 1, 1, 12)
+    # A hundred orders of one country take 1 to 100 days; those not settled, or updated too late, teach nothing.
+    known = [(f"k{n}", "t", None, start, None, None, start + dt.timedelta(days=n), None, start + dt.timedelta(days=n)) for n in range(1, 101)]
+    young = [(f"y{n}", "t", None, dt.datetime(2024, 6, 1), None, None, dt.datetime(2024, 6, 2), None, dt.datetime(2024, 6, 2)) for n in range(99)]
+    late = [(f"l{n}", "t", None, start, None, None, start, None, dt.datetime(2024, 7, 2)) for n in range(99)]
+    asked = [("a", "u", None, dt.datetime(2024, 7, 1), None, None, dt.datetime(2024, 7, 9, 1), None, dt.datetime(2024, 7, 9)),
+             ("b", None, None, dt.datetime(2024, 7, 2), None, None, None, None, dt.datetime(2024, 7, 9))]
+    people = spark.createDataFrame([(t, "s", *[None] * 5, "DE", None, None) for t in ("t", "t", "u")], S.CUSTOMERS_SCHEMA)
+    orders = spark.createDataFrame(known + young + late + asked, S.ORDERS_SCHEMA)
+    assert rows(delivery_promise(orders, people)) == [("a", 95, 8), ("b", 95, None)]
+    assert rows(delivery_promise(spark.createDataFrame(asked, S.ORDERS_SCHEMA), people)) == [("a", None, 8), ("b", None, None)]
+
+
+def test_order_book_takes_news_from_all_streams(spark, scratch):
+    shop = make_tables(spark)
+    landings = {name: f"{scratch}/{name}" for name in (S.ORDERS, S.LINES, S.REVIEWS)}
+
+    def arrive(orders, lines, reviews):
+        for name, table in zip(landings, (orders, lines, reviews)):
+            table.write.mode("append").parquet(landings[name])
+        return rows(stream_order_book(spark, landings, f"{scratch}/out", f"{scratch}/checkpoint"))
+
+    first = arrive(shop.orders.where("order_status = 'shipped'"), shop.lines, shop.reviews.where("order_id = 'o9'"))
+    assert first == [("o1", "shipped", dt.datetime(2024, 1, 5, 10), 2, 22.0, 0, None), ("o2", None, None, 2, 22.0, 0, None),
+                     ("o3", None, None, 2, 9.0, 0, None), ("o9", None, None, 0, None, 0, None)]
+    last = arrive(shop.orders.where("order_status <> 'shipped'"), shop.lines.where("order_id = 'o3'"), shop.reviews.where("order_id <> 'o9'"))
+    assert last == [("o1", "delivered", dt.datetime(2024, 1, 5, 10), 2, 22.0, 2, 3), ("o2", "canceled", dt.datetime(2024, 2, 1), 2, 22.0, 0, None),
+                    ("o3", "delivered", dt.datetime(2023, 12, 31, 23, 59), 4, 18.0, 1, 1), ("o4", "delivered", None, 0, None, 0, None),
+                    ("o9", None, None, 0, None, 0, None)]
