@@ -6,8 +6,9 @@ Windows are judged on the documents as they are, not on what is left of them.
 
 Candidates are brought together by ``shared_windows``. There an FM-index is
 built over their words for each bucket, and the fragments are streamed through
-it: backward search gives for each window the interval of places where it
-occurs, and equal windows have the same interval.
+it: backward search gives for each word how many words up to it occur elsewhere too
+(its matching statistic) and the interval of places where they do. Those of 13 words are
+repeated windows, and equal ones have the same interval.
 
 Defined results for odd rows: a null text or one of white space has no words. A
 row without ``doc_id`` is kept whole and removes nothing from others. Rows that
@@ -44,7 +45,9 @@ def equal_passages(length: int):
         _, _, codes, begins = split_words(text, offsets)
         words = np.unique(codes, return_inverse=True)[1] + 1
         starts = ranges(begins[:-1], np.diff(begins) - length + 1)
-        return FMIndex(words, length).intervals(words, starts, length)[0]
+        matched, places = FMIndex(words, length).matching_statistics(words, starts + length, length)
+        # All other windows are like none.
+        return np.where(matched == length, places, len(words) + 1 + np.arange(len(starts)))
     return match
 
 
