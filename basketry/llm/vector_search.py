@@ -12,9 +12,10 @@ Queries and candidates are cut into blocks of bounded size, and every pair of
 a query block and a candidate block is one piece of work, so no task holds more
 than two blocks and nothing is broadcast but the pivots.
 
-Defined results for odd rows: vectors that are null, empty or hold null or
+Defined results for odd rows: vectors that are null or hold null or
 non-finite components take no part; neither do rows without id. Vectors of
-different lengths are compared as if the shorter one ended in zeros. An id has one
+different lengths are compared as if the shorter one ended in zeros, so an
+empty one scores zero with all. An id has one
 result and is found once by each query, however many rows it has; if their vectors
 differ, the pair of vectors that scores best counts. No query finds its own id.
 Ties go to the smaller id. An empty table gives an empty result, and other
@@ -42,7 +43,7 @@ def whole_vectors(vectors: DataFrame, id_column: str, vector_column: str, scale:
     v = F.col(vector_column).cast("array<double>")
     sound = F.forall(v, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     return (vectors.select(F.col(id_column).cast("long").alias("id"), v.alias("v"))
-            .where(F.col("id").isNotNull() & (F.size("v") > 0)).where(sound)
+            .where(F.col("id").isNotNull() & F.col("v").isNotNull()).where(sound)
             .select("id", F.transform("v", lambda x: F.floor(x * F.lit(float(scale)))).alias("v")))
 
 
@@ -115,8 +116,11 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
         return found.group_by(["query_id", "vec_id"]).aggregate([("score", "max")]).rename_columns(found.column_names)
 
     def dealt(rows: DataFrame, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
-        """Rows in blocks of their own, once for every block of the other side."""
-        return (rows.withColumn(own, F.pmod(F.xxhash64("id", F.lit(7)), F.lit(n_own)))
+        """Rows in blocks of their own, once for every block of the other side.
+
+        Both numbers are of one type on both sides: equal numbers of different types are shuffled to different tasks.
+        """
+        return (rows.withColumn(own, F.pmod(F.xxhash64("id", F.lit(7)), F.lit(n_own)).cast("int"))
                 .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(n_other - 1)))))
 
     best = (dealt(queries, "qb", query_blocks, "cb", candidate_blocks).groupBy("qb", "cb")

@@ -205,6 +205,25 @@ def test_vector_search(spark):
         assert [got[q, k + 1] for k in range(7)] == [(i, -s) for s, i in best]
 
 
+def test_vector_search_over_several_tasks(spark):
+    # Many copies of few vectors, made up for the test; merging small partitions would hide where blocks are sent.
+    merge = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(merge)
+    spark.conf.set(merge, "false")
+    try:
+        rows = [(i, [i % 7 / 64, 1.0]) for i in range(400)] + [(400, [])]
+        vectors = vector_search.whole_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"),
+                                              "vec_id", "embedding", 64)
+        got = vector_search.top_k(vectors.where("id % 100 = 0"), vectors, 5).orderBy("query_id", "rank").collect()
+    finally:
+        spark.conf.set(merge, before)
+    want = []
+    for q in range(0, 500, 100):
+        scores = [(0 if 400 in (i, q) else -(q % 7) * (i % 7) - 64 * 64, i) for i in range(401) if i != q]
+        want += [(q, k, i, -s) for k, (s, i) in enumerate(sorted(scores)[:5], 1)]
+    assert [tuple(r) for r in got] == want
+
+
 def test_vector_search_with_repeated_ids(spark):
     rows = [(i, [i, 1]) for i in range(1, 9)] * 2 + [(0, [1, 0])] * 3 + [(0, [-2, 0]), (5, [50, 0]), (5, [49, 0])]
     vectors = spark.createDataFrame(rows, "id long, v array<long>")
