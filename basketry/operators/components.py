@@ -14,9 +14,6 @@ from pyspark.sql import functions as F
 
 from basketry.sources.workspace import ensure_checkpoint_dir
 
-# Tasks that share the nodes of one label when labels are looked up.
-SALTS = 32
-
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node (column ``id``) with the smallest id of its component.
@@ -35,18 +32,17 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         offered = (both.join(labels.withColumnRenamed("id", "src"), "src")
                    .groupBy(F.col("dst").alias("id")).agg(F.min("component").alias("_offer")))
         step = (labels.join(offered, "id", "left")
-                .select("id", F.least("component", F.coalesce("_offer", "component")).alias("component")))
-        # Pointer jumping: adopt the label of the node named by the label. Most
-        # nodes soon share a few labels, so the nodes of a label are spread over
-        # salts. Only nodes that are not their own label are worth repeating.
+                .select("id", F.least("component", F.coalesce("_offer", "component")).alias("component"),
+                        F.col("component").alias("_old")))
+        # Pointer jumping: adopt the label of the node named by the label. Only
+        # nodes that are not their own label are worth looking up. Most nodes soon
+        # share a few labels; adaptive execution splits the tasks of large ones.
         via = (step.where(F.col("component") != F.col("id"))
-               .select(F.col("id").alias("component"), F.col("component").alias("_via"),
-                       F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("_salt")))
-        jumped = (step.withColumn("_salt", F.pmod(F.hash("id"), F.lit(SALTS))).join(via, ["component", "_salt"], "left")
-                  .select("id", F.least("component", F.coalesce("_via", "component")).alias("component"))
+               .select(F.col("id").alias("component"), F.col("component").alias("_via")))
+        label = F.least("component", F.coalesce("_via", "component"))
+        jumped = (step.join(via, "component", "left")
+                  .select("id", label.alias("component"), (label != F.col("_old")).alias("_changed"))
                   .checkpoint())
-        changed = jumped.join(labels.withColumnRenamed("component", "_old"), "id") \
-            .where(F.col("component") != F.col("_old")).limit(1).count()
-        labels = jumped
-        if changed == 0:
+        labels = jumped.drop("_changed")
+        if jumped.where("_changed").isEmpty():
             return labels

@@ -117,6 +117,22 @@ def test_connected_components_long_chain(spark):
     assert {r["component"] for r in got.collect()} == {"c000"}
 
 
+def test_connected_components_do_not_multiply_nodes(spark, monkeypatch):
+    """What each round stores comes from joins and groups alone, with no copies of the nodes."""
+    nodes = spark.createDataFrame([(n,) for n in "abcd"], "id string")
+    edges = spark.createDataFrame([("a", "b"), ("b", "c")], "src string, dst string")
+    plans, store = [], type(nodes).checkpoint
+
+    def checkpoint(df, *args, **kwargs):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return store(df, *args, **kwargs)
+
+    monkeypatch.setattr(type(nodes), "checkpoint", checkpoint)
+    got = {r["id"]: r["component"] for r in connected_components(nodes, edges).collect()}
+    assert got == {"a": "a", "b": "a", "c": "a", "d": "d"}
+    assert len(plans) > 2 and not any("Generate" in plan for plan in plans)
+
+
 def test_reports_stay_exact_with_a_hot_key(spark):
     """One seller holds a third of all lines and one order has many states."""
     from basketry.plans import sellers
