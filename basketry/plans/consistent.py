@@ -12,7 +12,7 @@ from basketry.operators.latest import ascending, newest_first
 from basketry.sources import schemas as S
 from basketry.sources.runs import new_run
 from basketry.sources.tables import ShopTables, load_tables
-from basketry.sources.workspace import ensure_checkpoint_dir, job_folder
+from basketry.sources.workspace import job_folder
 
 OUTCOMES = ("no_key", "repeated", "broken_reference", "kept")
 # Table, its key, and for each reference the column and the table whose key it names. Tables follow those they refer to.
@@ -28,22 +28,27 @@ RULES = (
 def judged_rows(rows: DataFrame, key: Sequence[str], references: dict[str, DataFrame], newest: Sequence[str] = ()) -> DataFrame:
     """``rows`` with their ``outcome``.
 
-    For each key the first row stands, by the times ``newest`` (latest first), then by all columns. It is
-    found by an aggregate and joined back, so a key with very many rows fills no task. ``references``
-    maps columns to tables that hold each valid value once.
+    For each key the first row stands, by the times ``newest`` (latest first), then by all columns. Only
+    rows that share their key are compared, by an aggregate that is joined back, so a key with very many
+    rows fills no task. ``references`` maps columns to tables that hold each valid value once.
     """
-    ensure_checkpoint_dir(rows.sparkSession)
-    # Rows may be equal in every column, so each gets a number, stored to stay the same in both uses.
-    numbered = rows.withColumn("_row", F.monotonically_increasing_id()).checkpoint()
     has_key = reduce(lambda a, b: a & b, (F.col(c).isNotNull() for c in key))
-    order = F.struct(*newest_first(newest), *ascending(rows.columns), "_row")
-    standing = numbered.where(has_key).groupBy(*key).agg(F.min(order).alias("_first")).select(F.col("_first._row").alias("_row"), F.lit(True).alias("_stands"))
-    judged, broken = numbered.join(standing, "_row", "left"), F.lit(False)
+    sizes = rows.where(has_key).groupBy(*key).agg(F.count(F.lit(1)).alias("_sharing"))
+    found, broken = rows.join(sizes, list(key), "left"), F.lit(False)
     for column, valid in references.items():
-        judged = judged.join(valid.select(column, F.lit(True).alias(f"_found_{column}")), column, "left")
+        found = found.join(valid.select(column, F.lit(True).alias(f"_found_{column}")), column, "left")
         broken = broken | (F.col(column).isNotNull() & F.col(f"_found_{column}").isNull())
+    # Rows may be equal in every column, so each gets a number, stored to stay the same in all uses.
+    stored = job_folder(rows.sparkSession, "judged_rows")
+    found.select(*rows.columns, "_sharing", broken.alias("_broken"), F.monotonically_increasing_id().alias("_row")).write.parquet(stored)
+    found = rows.sparkSession.read.parquet(stored)
+    sharing = found.where("_sharing > 1")
+    order = F.struct(*newest_first(newest), *ascending(rows.columns), "_row")
+    standing = sharing.groupBy(*key).agg(F.min(order).alias("_first")).select(F.col("_first._row").alias("_row"), F.lit(True).alias("_stands"))
+    judged = (found.where("_sharing IS NULL OR _sharing = 1").withColumn("_stands", F.lit(True))
+              .unionByName(sharing.join(standing, "_row", "left")))
     outcome = (F.when(~has_key, "no_key").when(F.col("_stands").isNull(), "repeated")
-               .when(broken, "broken_reference").otherwise("kept"))
+               .when(F.col("_broken"), "broken_reference").otherwise("kept"))
     return judged.select(*rows.columns, outcome.alias("outcome"))
 
 
@@ -57,7 +62,7 @@ def build_consistent_tables(spark: SparkSession, tables: ShopTables, root: str)
     for name, key, references in RULES:
         valid = {column: spark.read.parquet(f"{run}/{table}") for column, table in references.items()}
         newest = ("updated_at", "delivered_at") if name == S.ORDERS else ()
-        judged = judged_rows(tables.by_name()[name], key, valid, newest).checkpoint()
+        judged = judged_rows(tables.by_name()[name], key, valid, newest)
         judged.where("outcome = 'kept'").drop("outcome").write.parquet(f"{run}/{name}")
         judged.where("outcome <> 'kept'").write.parquet(f"{run}/set_aside/{name}")
         counts.append(judged.agg(F.count(F.lit(1)).alias("rows_in"), *[F.count_if(F.col("outcome") == o).alias(o) for o in OUTCOMES])

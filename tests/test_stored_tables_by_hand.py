@@ -74,6 +74,21 @@ def test_consistent_tables_set_rows_aside_and_stay_the_same(spark, scratch):
     assert all(r.rows_in == r.kept for r in again.collect())
 
 
+def test_rows_are_judged_without_uncompressed_copies(spark, monkeypatch):
+    table = spark.createDataFrame([("a", 1, "x"), ("a", 1, "x"), ("a", 1, "b"), ("b", 1, "x"), ("b", 2, None), ("c", 1, "y"), ("c", None, "x")],
+                                  "k string, n int, ref string")
+    valid = spark.createDataFrame([("x",), ("b",)], "ref string")
+
+    def checkpoint(*args, **kwargs):
+        raise AssertionError("stored uncompressed")
+
+    monkeypatch.setattr(type(table), "checkpoint", checkpoint)
+    got = consistent.judged_rows(table, ("k", "n"), {"ref": valid})
+    assert sorted(tuple(map(str, r)) for r in got.collect()) == [
+        ("a", "1", "b", "kept"), ("a", "1", "x", "repeated"), ("a", "1", "x", "repeated"), ("b", "1", "x", "kept"),
+        ("b", "2", "None", "kept"), ("c", "1", "y", "broken_reference"), ("c", "None", "x", "no_key")]
+
+
 def test_erasure_leaves_no_inactive_subscriber(spark, scratch):
     orders = order_rows(spark, ("o1", "t1", None, "2021-05-01 00:00", None, None, None, "2021-05-01 00:00"),
                         ("o2", "t2", None, "2022-02-28 00:00", None, None, None, "2024-02-29 12:00"),
