@@ -1,16 +1,21 @@
 """Exact nearest neighbours by inner product with pivot tables.
 
 Vectors are scaled to whole numbers, so scores are exact. For every vector the
-distances to a few reference vectors (pivots) are computed once. By the
-triangle inequality the largest difference of a query's and a candidate's
-distances to a pivot is a lower bound of their own distance, and with the two
-lengths that bounds their inner product from above. A query's candidates are
-evaluated in the order of that bound, until the bound of the next one is below
-the k-th best score found: nothing left can enter the result.
-
-Queries and candidates are cut into blocks of bounded size, and every pair of
-a query block and a candidate block is one piece of work, so no task holds more
-than two blocks and nothing is broadcast but the pivots.
+distances to a few reference vectors (pivots) are computed once. Candidates
+near the same pivot form cells, and a table keeps the smallest and largest
+distance of each cell to every pivot. By the triangle inequality these bound a
+query's distance to the whole cell from below, and with the lengths that bounds
+all its inner products there from above. Each query visits the cells in the
+order of that bound, until the next one is below the k-th best score found:
+nothing left can enter the result. Queries that visit the same cell are scored
+by one matrix product.
+
+The work is a grid: blocks of queries against parts of the candidates, one task
+for each pair. A task holds its queries, whose number is bounded, and
+candidates stream past them, so that the best scores found so far hold for all
+that follow. Nothing is broadcast but the pivots. Where the vectors have no
+clusters, bounds exclude little and the products grow with queries times
+candidates.
 
 Defined results for odd rows: vectors that are null or hold null or
 non-finite components take no part; neither do rows without id. Vectors of
@@ -24,6 +29,9 @@ columns are ignored.
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -32,10 +40,13 @@ from pyspark.sql import functions as F
 from basketry.llm.corpus import read_table
 
 PIVOTS = 16
-QUERY_BLOCK = 4096
-CANDIDATE_BLOCK = 8192
-# Candidates evaluated between two looks at the bounds.
-STEP = 512
+# Candidates in a cell, and queries that visit cells together.
+CELL = 512
+TOGETHER = 2048
+# Numbers that a task holds at once of its queries, and of the candidates.
+NUMBERS = 2 ** 22
+# Pairs of vectors that are worth a task of their own.
+PAIRS = 2 ** 26
 
 
 def whole_vectors(vectors: DataFrame, id_column: str, vector_column: str, scale: int) -> DataFrame:
@@ -47,42 +58,112 @@ def whole_vectors(vectors: DataFrame, id_column: str, vector_column: str, scale:
             .select("id", F.transform("v", lambda x: F.floor(x * F.lit(float(scale)))).alias("v")))
 
 
-def _matrix(column: pa.ChunkedArray, width: int) -> np.ndarray:
-    rows = column.combine_chunks()
-    out = np.zeros((len(rows), width))
+def _matrix(rows: pa.ListArray, width: int, kind: type) -> np.ndarray:
+    out = np.zeros((len(rows), width), kind)
     sizes = rows.value_lengths().to_numpy()
     out[np.arange(width) < sizes[:, None]] = rows.flatten().to_numpy()
     return out
 
 
-def best_in_block(queries: np.ndarray, query_ids: np.ndarray, candidates: np.ndarray, candidate_ids: np.ndarray,
-                  pivots: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Query rows, candidate rows and scores of each query's ``k`` best candidates with different ids."""
-    def table(x: np.ndarray) -> np.ndarray:
-        squares = (x * x).sum(1)[:, None] + (pivots * pivots).sum(1) - 2 * x @ pivots.T
-        return np.sqrt(np.maximum(squares, 0))
-
-    to_pivot, lengths = table(candidates), (candidates * candidates).sum(1)
-    found: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
-    for q, (vector, distances) in enumerate(zip(queries, table(queries))):
-        nearest = np.abs(to_pivot - distances).max(axis=1)
-        # Half a unit more than the bound, as distances are rounded and scores are whole.
-        bound = (lengths + vector @ vector - nearest * nearest) / 2 + 0.5
-        bound[candidate_ids == query_ids[q]] = -np.inf
-        order = np.argsort(-bound)
-        rows, scores = np.zeros(0, np.int64), np.zeros(0)
-        for start in range(0, len(order), STEP):
-            if bound[order[start]] == -np.inf or len(rows) == k and bound[order[start]] < scores[-1]:
+class NearestSoFar:
+    """The ``k`` best candidates with different ids of each query, among those added so far.
+
+    ``scores`` and ``found`` have a row for each query, best first; places not yet taken score minus infinity.
+    """
+
+    def __init__(self, ids: np.ndarray, queries: np.ndarray, pivots: np.ndarray, k: int):
+        self.ids, self.queries, self.pivots, self.k = ids, queries, pivots, k
+        self.to_pivot, self.lengths = self._table(queries)
+        self.scores = np.full((len(ids), k), -np.inf)
+        self.found = np.zeros((len(ids), k), np.int64)
+
+    def _table(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Distances to the pivots, and squared lengths."""
+        x = vectors.astype(float)
+        lengths = (x * x).sum(1)
+        squares = lengths[:, None] + (self.pivots * self.pivots).sum(1) - 2 * x @ self.pivots.T
+        return np.sqrt(np.maximum(squares, 0)), lengths
+
+    def add(self, ids: np.ndarray, candidates: np.ndarray) -> None:
+        to_pivot, lengths = self._table(candidates)
+        order = np.lexsort((to_pivot.min(1), to_pivot.argmin(1)))
+        parts = np.array_split(order, -(-len(order) // CELL))
+        cells = [(ids[p], candidates[p], len(p) - len(np.unique(ids[p]))) for p in parts]
+        low, high = (np.array([f(to_pivot[p], axis=0) for p in parts]) for f in (np.min, np.max))
+        longest = np.array([lengths[p].max() for p in parts])
+        for start in range(0, len(self.ids), TOGETHER):
+            rows = np.arange(start, min(start + TOGETHER, len(self.ids)))
+            own = self.to_pivot[rows, None]
+            apart = np.maximum(np.maximum(low - own, own - high).max(2), 0)
+            sizes = longest + self.lengths[rows, None]
+            # A little more than the bound, as distances are rounded.
+            self._visit(rows, cells, (sizes - apart * apart) / 2 + 1 + 1e-13 * sizes)
+
+    def _visit(self, rows: np.ndarray, cells: list[tuple[np.ndarray, np.ndarray, int]], bound: np.ndarray) -> None:
+        order, better = np.argsort(-bound, axis=1), []
+        for turn in order.T:
+            waiting = bound[np.arange(len(rows)), turn] >= self.scores[rows, -1]
+            if not waiting.any():
                 break
-            new = order[start:start + STEP]
-            new = new[bound[new] > -np.inf]
-            rows, scores = np.append(rows, new), np.append(scores, candidates[new] @ vector)
-            best = np.lexsort((candidate_ids[rows], -scores))
-            # The best row of each id.
-            best = best[np.sort(np.unique(candidate_ids[rows[best]], return_index=True)[1])[:k]]
-            rows, scores = rows[best], scores[best]
-        found.append((np.full(len(rows), q), rows, scores))
-    return tuple(np.concatenate(x) for x in zip(*found))
+            better += [self._in_cell(rows[waiting & (turn == c)], *cells[c]) for c in np.unique(turn[waiting])]
+            # Sorting in a few pairs costs more than it saves.
+            if 2 * sum(len(q) for q, _, _ in better) >= self.k * len(rows):
+                self._merge(better)
+                better = []
+        if better:
+            self._merge(better)
+
+    def _in_cell(self, rows: np.ndarray, ids: np.ndarray, candidates: np.ndarray,
+                 repeated: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Query rows, candidate ids and scores of the pairs that may enter the result."""
+        scores = self.queries[rows] @ candidates.T
+        least = self.scores[rows, -1].astype(scores.dtype)
+        # So many rows have k different ids besides the query's own.
+        enough = self.k + 1 + repeated
+        if enough <= len(ids) and least.min() == -np.inf:
+            least = np.maximum(least, np.partition(scores, -enough, axis=1)[:, -enough])
+        at = np.flatnonzero(scores >= least[:, None])
+        row, column = np.divmod(at, len(ids))
+        q, c, s = rows[row], ids[column], scores.ravel()[at].astype(float)
+        enters = (c != self.ids[q]) & ((s > self.scores[q, -1]) | (c < self.found[q, -1]))
+        return q[enters], c[enters], s[enters]
+
+    def _merge(self, better: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> None:
+        q, ids, scores = (np.concatenate(x) for x in zip(*better))
+        changed = np.unique(q)
+        q = np.append(q, np.repeat(changed, self.k))
+        ids, scores = np.append(ids, self.found[changed]), np.append(scores, self.scores[changed])
+        # The best row of each id, then the best ids of each query.
+        order = np.lexsort((-scores, ids, q))
+        order = order[(scores > -np.inf)[order]]
+        q, ids, scores = q[order], ids[order], scores[order]
+        first = np.append(True, (q[1:] != q[:-1]) | (ids[1:] != ids[:-1]))[:len(q)]
+        q, ids, scores = q[first], ids[first], scores[first]
+        order = np.lexsort((ids, -scores, q))
+        place = np.arange(len(q)) - np.searchsorted(q, q)
+        kept = place < self.k
+        q, ids, scores, place = q[kept], ids[order][kept], scores[order][kept], place[kept]
+        self.found[q, place], self.scores[q, place] = ids, scores
+
+    def result(self) -> pa.Table:
+        """The best score of each pair of ids."""
+        q, place = np.nonzero(self.scores > -np.inf)
+        names = ["query_id", "vec_id", "score"]
+        pairs = pa.table([self.ids[q], self.found[q, place], self.scores[q, place].astype(np.int64)], names)
+        return pairs.group_by(names[:2]).aggregate([("score", "max")]).rename_columns(names)
+
+
+def _grid(n_queries: int, n: int, width: int, k: int, tasks: int) -> tuple[int, int]:
+    """Numbers of query blocks and of candidate parts.
+
+    Every query block gets a copy of all candidates, and every candidate part gives k results for all queries;
+    the numbers are chosen to keep both small together.
+    """
+    pieces = min(tasks, -(-n_queries * n // PAIRS)) or 1
+    # A result takes about the space of ten components.
+    blocks = round(math.sqrt(pieces * 10 * k * n_queries / (max(n, 1) * max(width, 1))))
+    blocks = min(max(blocks, -(-n_queries * (width + k) // NUMBERS), 1), max(n_queries, 1))
+    return blocks, -(-pieces // blocks)
 
 
 def top_k(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
@@ -90,42 +171,53 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
 
     Both tables have columns ``id`` and ``v`` (arrays of whole numbers).
     """
-    queries, candidates = queries.select("id", "v").distinct(), candidates.select("id", "v").distinct()
-    n_queries, n, width, reach = (
-        queries.agg(F.count(F.lit(1))).crossJoin(candidates.agg(
-            F.count(F.lit(1)), F.max(F.size("v")), F.max(F.array_max(F.transform("v", F.abs)))))).first()
-    if (width or 0) * (reach or 0) ** 2 >= 2 ** 52:
+    queries, candidates = queries.select("id", "v"), candidates.select("id", "v")
+    sizes = [F.count(F.lit(1)), F.coalesce(F.max(F.size("v")), F.lit(0)),
+             F.coalesce(F.max(F.array_max(F.transform("v", F.abs))), F.lit(0))]
+    (n_queries, *of_queries), (n, *of_candidates) = queries.agg(*sizes).first(), candidates.agg(*sizes).first()
+    width, reach = map(max, of_queries, of_candidates)
+    if width * reach ** 2 >= 2 ** 52:
         raise ValueError("components are too large for exact scores")
-    query_blocks = -(-n_queries // QUERY_BLOCK) or 1
-    candidate_blocks = max(-(-n // CANDIDATE_BLOCK),
-                           int(candidates.sparkSession.conf.get("spark.sql.shuffle.partitions")) // query_blocks, 1)
     pivot_rows = [r.v for r in candidates.orderBy(F.xxhash64("id"), "id").limit(PIVOTS).collect()]
-    schema = "query_id long, vec_id long, score long"
+    query_blocks, parts = _grid(n_queries, n, width, k,
+                                int(candidates.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    # Single precision holds whole numbers up to 2 ** 24.
+    kind = np.float32 if width * reach ** 2 < 2 ** 24 else np.float64
 
-    def run(key: tuple, left: pa.Table, right: pa.Table) -> pa.Table:
-        if not len(left) or not len(right):
-            return pa.table({name: pa.array([], pa.int64()) for name in ("query_id", "vec_id", "score")})
-        size = max([width, *left["v"].combine_chunks().value_lengths().to_pylist()])
-        pivots = np.zeros((len(pivot_rows), size))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pivots = np.zeros((len(pivot_rows), width))
         for i, row in enumerate(pivot_rows):
             pivots[i, :len(row)] = row
-        query_ids, ids = left["id"].to_numpy(), right["id"].to_numpy()
-        q, c, score = best_in_block(_matrix(left["v"], size), query_ids, _matrix(right["v"], size), ids, pivots, k)
-        found = pa.table({"query_id": query_ids[q], "vec_id": ids[c], "score": score.astype(np.int64)})
-        # All rows of an id are in one block, so a pair of ids meets here only.
-        return found.group_by(["query_id", "vec_id"]).aggregate([("score", "max")]).rename_columns(found.column_names)
-
-    def dealt(rows: DataFrame, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
-        """Rows in blocks of their own, once for every block of the other side.
-
-        Both numbers are of one type on both sides: equal numbers of different types are shuffled to different tasks.
-        """
-        return (rows.withColumn(own, F.pmod(F.xxhash64("id", F.lit(7)), F.lit(n_own)).cast("int"))
-                .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(n_other - 1)))))
-
-    best = (dealt(queries, "qb", query_blocks, "cb", candidate_blocks).groupBy("qb", "cb")
-            .cogroup(dealt(candidates, "cb", candidate_blocks, "qb", query_blocks).groupBy("qb", "cb"))
-            .applyInArrow(run, schema))
+        ids, vectors, best = [], [], None
+        for batch in batches:
+            n_own = batch["candidate"].false_count
+            if n_own:
+                ids.append(batch["id"][:n_own].to_numpy())
+                vectors.append(_matrix(batch["v"][:n_own], width, kind))
+            if not ids:
+                return
+            step = max(NUMBERS // max(width, 1), CELL)
+            for start in range(n_own, len(batch), step):
+                best = best or NearestSoFar(np.concatenate(ids), np.concatenate(vectors), pivots, k)
+                some = batch[start:start + step]
+                best.add(some["id"].to_numpy(), _matrix(some["v"], width, kind))
+        if best:
+            yield from best.result().to_batches()
+
+    def dealt(rows: DataFrame, candidate: bool) -> DataFrame:
+        """Rows with the number of each task that needs them; all rows of an id go the same way."""
+        def own(n_own: int):
+            return F.pmod(F.xxhash64("id", F.lit(7)), F.lit(n_own)).cast("int")
+
+        first, last, step = ((own(parts), own(parts) + (query_blocks - 1) * parts, parts) if candidate else
+                             (own(query_blocks) * parts, own(query_blocks) * parts + parts - 1, 1))
+        small = F.col("v").cast("array<short>" if reach < 2 ** 15 else "array<int>")
+        return rows.select("id", small.alias("v")).distinct().select(
+            "id", "v", F.lit(candidate).alias("candidate"), F.explode(F.sequence(first, last, F.lit(step))).alias("task"))
+
+    # A task's queries come first.
+    best = (dealt(queries, False).unionByName(dealt(candidates, True)).repartitionById(query_blocks * parts, "task")
+            .sortWithinPartitions("candidate").mapInArrow(run, "query_id long, vec_id long, score long"))
     place = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return best.withColumn("rank", place).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 

@@ -231,6 +231,56 @@ def test_vector_search_with_repeated_ids(spark):
     assert [(r.rank, r.vec_id, r.score) for r in got] == [(1, 5, 50), (2, 8, 8), (3, 7, 7), (4, 6, 6)]
 
 
+def nearest_by_hand(rows, queries, k):
+    """(query id, rank, id, score) by brute force from (id, vector) rows."""
+    ids, vectors = np.array([i for i, _ in rows]), np.array([v for _, v in rows])
+    out = []
+    for q in sorted(set(queries)):
+        scores = (vectors[ids == q] @ vectors.T).max(axis=0)
+        best = {}
+        for i, s in zip(ids.tolist(), scores.tolist()):
+            if i != q:
+                best[i] = max(s, best.get(i, s))
+        out += [(q, n, i, s) for n, (i, s) in enumerate(sorted(best.items(), key=lambda x: (-x[1], x[0]))[:k], 1)]
+    return out
+
+
+def test_vector_search_over_a_grid_of_tasks(spark, monkeypatch):
+    # Clustered vectors with copies and repeated ids, made up for the test; small bounds give several blocks and cells.
+    for name, value in (("PAIRS", 2000), ("NUMBERS", 300), ("CELL", 16), ("TOGETHER", 8)):
+        monkeypatch.setattr(vector_search, name, value)
+    rnd = np.random.default_rng(4)
+    centres = rnd.integers(-60, 60, (6, 5))
+    rows = [(int(i), (centres[i % 6] + rnd.integers(-2, 3, 5) * (i % 4 > 0)).tolist()) for i in rnd.integers(0, 500, 900)]
+    queries = [r for r in rows if r[0] % 9 == 0]
+    assert min(vector_search._grid(len(queries), len(rows), 5, 7, 40)) > 1
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        vectors = spark.createDataFrame(rows, "id long, v array<long>")
+        got = vector_search.top_k(vectors.where("id % 9 = 0"), vectors, 7).orderBy("query_id", "rank").collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert [tuple(r) for r in got] == nearest_by_hand(rows, [i for i, _ in queries], 7)
+
+
+def test_vector_search_takes_little_more_time_than_the_products():
+    # Random directions, of which the bounds exclude hardly any.
+    vectors = np.random.default_rng(5).normal(0, 8, (20_000, 64)).round().astype(np.float32)
+    ids, queries = np.arange(20_000), vectors[::20]
+    began = time.perf_counter()
+    best = vector_search.NearestSoFar(ids[::20], queries, vectors[:16].astype(float), 20)
+    for start in range(0, len(ids), 5000):
+        best.add(ids[start:start + 5000], vectors[start:start + 5000])
+    searched = time.perf_counter()
+    for row, query in enumerate(queries):
+        scores = vectors @ query
+        scores[20 * row] = -np.inf
+        if row % 50 == 0:
+            assert best.found[row].tolist() == np.lexsort((ids, -scores))[:20].tolist()
+    assert searched - began < 10 * (time.perf_counter() - searched) + 2
+
+
 def test_tokens_match_the_tokenizers_library(spark, odd_texts):
     tokenizers = pytest.importorskip("tokenizers")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
